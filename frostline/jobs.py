@@ -211,8 +211,8 @@ def export_route_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     sched = route_metrics.trip_schedules(_trips(spark, data_dir), _routes(spark, data_dir))
     out = fresh_dir(spark, "route-schedules")
     files.export_schedules(sched, out)
-    return (spark.read.schema("trip_id BIGINT, pos INT, coordinate STRING, waypoint_time TIMESTAMP_NTZ")
-            .json(out).select("trip_id", "pos", "coordinate", "waypoint_time"))
+    return files.read_json_lines(spark, out, "trip_id BIGINT, pos INT, coordinate STRING, waypoint_time TIMESTAMP_NTZ") \
+        .select("trip_id", "pos", "coordinate", "waypoint_time")
 
 
 def route_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,16 +128,21 @@ def tag_mismatches(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("readings")))
 
 
-def _normal_form(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else
-                 " ".join(unicodedata.normalize("NFC", v).split()).casefold())
+def names_agree_udf():
+    """A vectorised test: equal after Unicode NFC, trimming, collapsing inner
+    white space and case folding.
 
+    Built per call so the function travels to the Python workers by value and
+    needs no import of this package there.
+    """
+    def normal_form(v):
+        return None if v is None else " ".join(unicodedata.normalize("NFC", v).split()).casefold()
+
+    def agree(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([x is not None and x == y for x, y in zip(a.map(normal_form), b.map(normal_form))],
+                         dtype=bool)
 
-@F.pandas_udf(BooleanType())
-def names_agree(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Equal after Unicode NFC, trimming, collapsing inner white space and case folding."""
-    na, nb = _normal_form(a), _normal_form(b)
-    return pd.Series([x is not None and y is not None and x == y for x, y in zip(na, nb)])
+    return F.pandas_udf(agree, BooleanType())
 
 
 def name_drift(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -151,7 +156,7 @@ def name_drift(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     joined = rows.join(sized_broadcast(cat), F.col("Product_id") == F.col("_pid"), "inner")
     differs = joined.where(F.col("catalog_name").isNull() | (F.col("Name") != F.col("catalog_name")))
     pairs = differs.groupBy("Product_id", "Name", "catalog_name").agg(F.count("*").alias("readings"))
-    return pairs.withColumn("normalized_equal", names_agree(F.col("Name"), F.col("catalog_name")))
+    return pairs.withColumn("normalized_equal", names_agree_udf()(F.col("Name"), F.col("catalog_name")))
 
 
 def location_consistency(parsed: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
