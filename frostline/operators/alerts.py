@@ -108,3 +108,41 @@ def excursion_rows(judged: DataFrame, clock: Column | None = None) -> DataFrame:
         "Measurement_time",
         detected.alias("detected_at"),
     )
+
+
+# DuckDB statements of envelope decoding and the alert filter (for tests).
+ENVELOPES_CTE = """
+env AS (
+    SELECT message_id,
+           CASE WHEN regexp_full_match(data, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
+                THEN TRY(decode(from_base64(data))) END AS txt
+    FROM admin_envelopes
+),
+env_valid AS (
+    SELECT message_id, CASE WHEN json_valid(txt) THEN txt END AS vj FROM env
+),
+env_ok AS (
+    SELECT message_id, CASE WHEN json_type(vj) = 'OBJECT' THEN vj END AS txt,
+           coalesce(json_type(vj) = 'OBJECT', false) AS ok
+    FROM env_valid
+),
+env_decoded AS (
+    SELECT message_id,
+           CASE WHEN ok THEN txt END AS payload,
+           CASE WHEN ok AND json_type(txt, '$.status') = 'VARCHAR' THEN json_extract_string(txt, '$.status') END AS status,
+           CASE WHEN ok AND json_type(txt, '$.Rfid_id') = 'VARCHAR' THEN json_extract_string(txt, '$.Rfid_id') END AS Rfid_id,
+           CASE WHEN NOT ok THEN NULL
+                WHEN json_type(txt, '$.Temp_now') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(txt, '$.Temp_now') AS DOUBLE)
+                WHEN json_type(txt, '$.Temp_now') = 'VARCHAR' AND json_extract_string(txt, '$.Temp_now') = 'NaN' THEN CAST('NaN' AS DOUBLE)
+           END AS Temp_now,
+           CASE WHEN NOT ok THEN 'malformed' END AS decode_error
+    FROM env_ok
+)"""
+
+DECODED_ENVELOPES_SQL = "WITH" + ENVELOPES_CTE + """
+SELECT message_id, payload, status, Rfid_id, Temp_now, decode_error FROM env_decoded
+"""
+
+ALERT_PAYLOADS_SQL = "WITH" + ENVELOPES_CTE + """
+SELECT message_id, payload FROM env_decoded WHERE decode_error IS NULL AND status = 'Warning'
+"""

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.operators.parse import (BAD_LIMITS, BAD_PRODUCT_ID, BAD_TEMPERATURE, MALFORMED,
+from frostline.operators.parse import (BAD_LIMITS, BAD_PRODUCT_ID, BAD_TEMPERATURE, MALFORMED, PARSED_CTE,
                                        UNKNOWN_PRODUCT)
 from frostline.session import sized_broadcast
+from frostline.sources.limits import LIMITS_CTE
 
 OK = "Ok"
 WARNING = "Warning"
@@ -68,3 +69,29 @@ def classify(df: DataFrame) -> DataFrame:
 def judge(parsed: DataFrame, limits: DataFrame, keep_snapshot: bool = False) -> DataFrame:
     """Limits lookup, full reject reason and status in one step."""
     return classify(full_reject_reason(attach_limits(parsed, limits, keep_snapshot)))
+
+
+# DuckDB statements of the classification jobs (for tests).
+JUDGED_CTE = PARSED_CTE + "," + LIMITS_CTE + """,
+judged AS (
+    SELECT p.*, l.min_temp, l.max_temp, l.limits_valid,
+           CASE WHEN p.reject_reason IN ('malformed', 'bad_product_id') THEN p.reject_reason
+                WHEN l.Product_id IS NULL THEN 'unknown_product'
+                WHEN NOT l.limits_valid THEN 'bad_limits'
+                WHEN p.reject_reason = 'bad_temperature' THEN p.reject_reason END AS full_reason
+    FROM parsed p LEFT JOIN limits l ON l.Product_id = p.Product_id
+)"""
+
+REJECT_REASON_SQL = "WITH" + JUDGED_CTE + """
+SELECT message_id, publish_time, full_reason AS reject_reason FROM judged
+"""
+
+TEMPERATURE_STATUS_SQL = "WITH" + JUDGED_CTE + """
+SELECT message_id, Product_id, Temp_now, min_temp, max_temp,
+       CASE WHEN Temp_now >= min_temp AND Temp_now <= max_temp AND NOT isnan(Temp_now) THEN 'Ok' ELSE 'Warning' END AS status
+FROM judged WHERE full_reason IS NULL
+"""
+
+LIMITS_LOOKUP_SQL = "WITH" + JUDGED_CTE + """
+SELECT message_id, Product_id, Temp_now, min_temp, max_temp, limits_valid FROM judged WHERE reject_reason IS NULL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.sources.limits import all_limits, parse_snapshot_bodies
+from frostline.sources.limits import LIMITS_CTE, all_limits, parse_snapshot_bodies
 from frostline.session import sized_broadcast
 
 
@@ -77,3 +77,30 @@ def change_log(snapshots: DataFrame) -> DataFrame:
     same = (F.col("old_min").eqNullSafe(F.col("new_min")) & F.col("old_max").eqNullSafe(F.col("new_max")))
     return paired.where(~same).select("Product_id", "snapshot_id", "fetched_at",
                                       "old_min", "old_max", "new_min", "new_max")
+
+
+# DuckDB statements of the limits audits (for tests).
+PRODUCTS_WITHOUT_LIMITS_SQL = "WITH" + LIMITS_CTE + """
+SELECT c.Product_id, c.Product_name, CASE WHEN l.Product_id IS NULL THEN 'missing' ELSE 'invalid' END AS reason
+FROM product_catalog c LEFT JOIN limits l ON l.Product_id = c.Product_id
+WHERE l.Product_id IS NULL OR NOT l.limits_valid
+"""
+
+LIMITS_VALIDATION_SQL = "WITH" + LIMITS_CTE + """,
+counts AS (
+    SELECT snapshot_id, count(*) AS entries,
+           count(*) FILTER (WHERE min_temp IS NOT NULL AND max_temp IS NOT NULL) AS valid_entries,
+           count(*) FILTER (WHERE min_temp IS NULL OR max_temp IS NULL) AS invalid_entries,
+           count(*) FILTER (WHERE min_temp > max_temp) AS inverted_entries
+    FROM all_limits GROUP BY snapshot_id
+),
+sizes AS (SELECT snapshot_id, json_array_length(body) AS n FROM valid_snapshots)
+SELECT s.snapshot_id, s.fetched_at, (z.snapshot_id IS NOT NULL) AS body_valid,
+       CASE WHEN z.snapshot_id IS NOT NULL THEN coalesce(c.entries, 0) END AS entries,
+       CASE WHEN z.snapshot_id IS NOT NULL THEN coalesce(c.valid_entries, 0) END AS valid_entries,
+       CASE WHEN z.snapshot_id IS NOT NULL THEN coalesce(c.invalid_entries, 0) END AS invalid_entries,
+       CASE WHEN z.snapshot_id IS NOT NULL THEN coalesce(c.inverted_entries, 0) END AS inverted_entries,
+       CASE WHEN z.snapshot_id IS NOT NULL
+            THEN (SELECT count(*) FROM product_catalog p WHERE p.Product_id > z.n) END AS missing_products
+FROM supplier_snapshots s LEFT JOIN sizes z USING (snapshot_id) LEFT JOIN counts c USING (snapshot_id)
+"""

@@ -83,3 +83,54 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     and stay separate rows.
     """
     return df.dropDuplicates(["message_id"])
+
+
+# DuckDB statement of the parsing rules over a ``tag_messages`` view (for
+# tests); shared as a CTE by the classification statements.
+PARSED_CTE = r"""
+decoded AS (
+    SELECT message_id, publish_time, TRY(decode(payload)) AS txt FROM tag_messages
+),
+valid_json AS (
+    SELECT message_id, publish_time, CASE WHEN json_valid(txt) THEN txt END AS vj FROM decoded
+),
+objects AS (
+    SELECT message_id, publish_time, coalesce(json_type(vj) = 'OBJECT', false) AS ok,
+           CASE WHEN json_type(vj) = 'OBJECT' THEN vj END AS txt
+    FROM valid_json
+),
+typed AS (
+    SELECT message_id, publish_time, ok,
+        CASE WHEN ok AND json_type(txt, '$.Rfid_id') = 'VARCHAR' THEN json_extract_string(txt, '$.Rfid_id') END AS Rfid_id,
+        CASE WHEN NOT ok THEN NULL
+             WHEN json_type(txt, '$.Product_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(txt, '$.Product_id') AS BIGINT)
+             WHEN json_type(txt, '$.Product_id') = 'DOUBLE'
+                  AND CAST(json_extract(txt, '$.Product_id') AS DOUBLE) = floor(CAST(json_extract(txt, '$.Product_id') AS DOUBLE))
+                  THEN TRY_CAST(CAST(json_extract(txt, '$.Product_id') AS DOUBLE) AS BIGINT)
+             WHEN json_type(txt, '$.Product_id') = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(txt, '$.Product_id'), '\s*[+-]?[0-9]+\s*')
+                  THEN TRY_CAST(trim(json_extract_string(txt, '$.Product_id'), ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT)
+        END AS Product_id,
+        CASE WHEN ok AND json_type(txt, '$.Name') = 'VARCHAR' THEN json_extract_string(txt, '$.Name') END AS Name,
+        CASE WHEN ok AND json_type(txt, '$.Measurement_time') = 'VARCHAR'
+             THEN json_extract_string(txt, '$.Measurement_time') END AS mt,
+        CASE WHEN NOT ok THEN NULL
+             WHEN json_type(txt, '$.Temp_now') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(txt, '$.Temp_now') AS DOUBLE)
+             WHEN json_type(txt, '$.Temp_now') = 'VARCHAR' AND json_extract_string(txt, '$.Temp_now') = 'NaN' THEN CAST('NaN' AS DOUBLE)
+        END AS Temp_now,
+        CASE WHEN ok AND json_type(txt, '$.Trip_time') = 'VARCHAR' THEN json_extract_string(txt, '$.Trip_time') END AS tt,
+        CASE WHEN ok AND json_type(txt, '$.Location') = 'VARCHAR' THEN json_extract_string(txt, '$.Location') END AS Location
+    FROM objects
+),
+parsed AS (
+    SELECT message_id, publish_time, Rfid_id, Product_id, Name, TRY_CAST(mt AS TIMESTAMP) AS Measurement_time, Temp_now,
+           TRY_CAST(tt AS TIMESTAMP) AS Trip_time, Location,
+           CASE WHEN NOT ok THEN 'malformed' WHEN Product_id IS NULL THEN 'bad_product_id'
+                WHEN Temp_now IS NULL THEN 'bad_temperature' END AS reject_reason
+    FROM typed
+)"""
+
+PARSED_READINGS_SQL = "WITH" + PARSED_CTE + """
+SELECT message_id, publish_time, Rfid_id, Product_id, Name, Measurement_time, Temp_now, Trip_time, Location, reject_reason
+FROM parsed
+"""

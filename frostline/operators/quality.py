@@ -180,3 +180,24 @@ def location_consistency(parsed: DataFrame, trips: DataFrame, routes: DataFrame)
                  F.count(F.when(F.col("Location").isNull(), 1)).alias("missing_location"))
             .select("route_file", "readings", "matching",
                     (F.col("readings") - F.col("matching")).alias("mismatching"), "missing_location"))
+
+
+# DuckDB statements of the delivery reports (for tests).
+DELIVERY_COUNTS_SQL = """
+SELECT message_id, any_value(publish_time) AS publish_time, any_value(payload) AS payload, count(*) AS deliveries
+FROM tag_messages GROUP BY message_id
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH ids AS (
+    SELECT message_id, min(publish_time) AS pt, any_value(payload) AS payload, count(*) AS n
+    FROM tag_messages GROUP BY message_id
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY payload ORDER BY pt, message_id) AS rn FROM ids
+)
+SELECT CAST(timezone('UTC', pt) AS DATE) AS publish_date, CAST(sum(n) AS BIGINT) AS rows,
+       count(*) AS distinct_ids, CAST(sum(n) - count(*) AS BIGINT) AS redeliveries,
+       count(*) FILTER (WHERE rn > 1) AS repeated_payloads
+FROM ranked GROUP BY 1
+"""

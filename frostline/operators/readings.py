@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.timetext import ntz_micros, render_time
 from frostline.session import sized_broadcast
+from frostline.sources.routes import ROUTE_POINTS_CTE
 
 ROUTE_STEP_SECONDS = 3
 
@@ -91,3 +92,38 @@ def assemble(measurements: DataFrame, catalog: DataFrame, trips: DataFrame, rout
         render_time(F.col("trip_start")).alias("Trip_time"),
         "Location",
     )
+
+
+# DuckDB statements of the measurement jobs (for tests).  The next waypoint is
+# found with DuckDB's own ASOF join over a materialised schedule, an
+# independent route to the same answer as the computed index above.
+CATALOG_LOOKUP_SQL = """
+SELECT m.measurement_id, m.product_id, c.Rfid_id, c.Product_name
+FROM measurements m JOIN product_catalog c ON m.product_id = c.Product_id
+"""
+
+_SCHEDULE_CTE = ROUTE_POINTS_CTE + """,
+schedule AS (
+    SELECT t.trip_id, r.coordinate, t.trip_start + r.pos * INTERVAL 3 SECOND AS waypoint_time
+    FROM trips t JOIN route_points r ON r.file_name = t.route_file
+)"""
+
+NEXT_WAYPOINT_SQL = "WITH" + _SCHEDULE_CTE + """
+SELECT m.measurement_id, m.trip_id, m.measured_at, coalesce(s.coordinate, '') AS Location
+FROM measurements m ASOF LEFT JOIN schedule s ON m.trip_id = s.trip_id AND m.measured_at < s.waypoint_time
+"""
+
+READING_RECORD_SQL = "WITH" + _SCHEDULE_CTE + r""",
+located AS (
+    SELECT m.*, coalesce(s.coordinate, '') AS Location
+    FROM measurements m ASOF LEFT JOIN schedule s ON m.trip_id = s.trip_id AND m.measured_at < s.waypoint_time
+)
+SELECT l.measurement_id, c.Rfid_id, l.product_id AS Product_id, c.Product_name AS Name,
+       regexp_replace(strftime(l.measured_at, '%Y-%m-%d %H:%M:%S.%f'), '\.000000$', '') AS Measurement_time,
+       CASE WHEN isnan(l.temp_c) THEN l.temp_c ELSE round_even(l.temp_c, 2) END AS Temp_now,
+       regexp_replace(strftime(t.trip_start, '%Y-%m-%d %H:%M:%S.%f'), '\.000000$', '') AS Trip_time,
+       l.Location
+FROM located l
+JOIN product_catalog c ON c.Product_id = l.product_id
+LEFT JOIN trips t ON t.trip_id = l.trip_id
+"""

@@ -9,6 +9,7 @@ from frostline.functions.geo import coordinate_lat, coordinate_lon, haversine_km
 from frostline.functions.timetext import ntz_micros
 from frostline.operators.readings import ROUTE_STEP_SECONDS
 from frostline.session import sized_broadcast
+from frostline.sources.routes import ROUTE_POINTS_CTE
 
 
 def route_lengths(routes: DataFrame) -> DataFrame:
@@ -72,3 +73,49 @@ def trip_progress(trips: DataFrame, routes: DataFrame, measurements: DataFrame,
         F.col("route_points").cast("bigint").alias("route_points"),
         last_pos.alias("last_pos"),
     ).withColumn("completed", F.coalesce(F.col("last_pos") == F.col("route_points") - 1, F.lit(False)))
+
+
+# DuckDB statements of the route jobs (for tests).
+ROUTE_LENGTH_SQL = "WITH" + ROUTE_POINTS_CTE + """,
+pts AS (
+    SELECT file_name, pos,
+           CAST(split_part(coordinate, ',', 1) AS DOUBLE) AS lat,
+           CAST(split_part(coordinate, ',', 2) AS DOUBLE) AS lon
+    FROM route_points
+),
+legs AS (
+    SELECT a.file_name,
+           2 * 6371.0088 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))) AS km
+    FROM pts a JOIN pts b ON a.file_name = b.file_name AND b.pos = a.pos + 1
+)
+SELECT a.file_name, CAST(len(a.points) AS BIGINT) AS waypoints,
+       coalesce((SELECT sum(km) FROM legs WHERE legs.file_name = a.file_name), 0.0) AS length_km
+FROM route_arrays a
+"""
+
+TRIP_SCHEDULE_SQL = "WITH" + ROUTE_POINTS_CTE + """
+SELECT t.trip_id, r.pos, r.coordinate, t.trip_start + r.pos * INTERVAL 3 SECOND AS waypoint_time
+FROM trips t JOIN route_points r ON r.file_name = t.route_file
+"""
+
+TRIP_PROGRESS_SQL = "WITH" + ROUTE_POINTS_CTE + """,
+sizes AS (SELECT file_name, CAST(len(points) AS BIGINT) AS route_points FROM route_arrays WHERE len(points) > 0),
+per_trip AS (
+    SELECT trip_id, count(*) AS readings, max(measured_at) AS last_measured
+    FROM measurements WHERE measured_at IS NOT NULL GROUP BY trip_id
+),
+joined AS (
+    SELECT t.trip_id, t.trip_start, s.route_points, coalesce(p.readings, 0) AS readings, p.last_measured
+    FROM trips t JOIN sizes s ON s.file_name = t.route_file LEFT JOIN per_trip p ON p.trip_id = t.trip_id
+),
+progress AS (
+    SELECT *, CASE WHEN last_measured >= trip_start
+                   THEN least(CAST(floor(epoch_us(last_measured - trip_start) / 3000000) AS BIGINT), route_points - 1)
+              END AS last_pos
+    FROM joined
+)
+SELECT trip_id, CAST(readings AS BIGINT) AS readings, last_measured, route_points, last_pos,
+       coalesce(last_pos = route_points - 1, false) AS completed
+FROM progress
+"""

@@ -17,3 +17,7 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     if fmt == "json":
         reader = reader.option("multiLine", "true")
     return reader.load(path).select("Product_id", "Rfid_id", "Product_name")
+
+
+# The catalog rows as stored (DuckDB, for tests).
+CATALOG_SQL = """SELECT Product_id, Rfid_id, Product_name FROM product_catalog"""

@@ -76,3 +76,45 @@ def limits_from_response(spark, path: str) -> DataFrame:
                    F.current_timestamp().alias("fetched_at"),
                    F.col("value").alias("body")))
     return explode_limits(parse_snapshot_bodies(raw)).select(*LIMITS_COLUMNS)
+
+
+# DuckDB statement of the limits (for tests): every valid snapshot exploded
+# to ``all_limits`` and the newest valid one as ``limits``.  Shared as a CTE by
+# the limits and classification statements.
+_LIMIT_VALUE_SQL = r"""CASE
+    WHEN json_type(e) <> 'OBJECT' THEN NULL
+    WHEN json_type(e, '$.{k}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         AND isfinite(CAST(json_extract(e, '$.{k}') AS DOUBLE)) THEN CAST(json_extract(e, '$.{k}') AS DOUBLE)
+    WHEN json_type(e, '$.{k}') = 'VARCHAR'
+         AND regexp_full_match(trim(json_extract_string(e, '$.{k}'), ' ' || chr(9) || chr(10) || chr(13)),
+                               '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN CAST(trim(json_extract_string(e, '$.{k}'), ' ' || chr(9) || chr(10) || chr(13)) AS DOUBLE)
+END"""
+
+LIMITS_CTE = """
+valid_snapshots AS (
+    SELECT * FROM supplier_snapshots WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+all_entries AS (
+    SELECT snapshot_id, fetched_at, CAST(generate_subscripts(json_extract(body, '$[*]'), 1) AS BIGINT) AS Product_id,
+           unnest(json_extract(body, '$[*]')) AS e
+    FROM valid_snapshots
+),
+all_limits AS (
+    SELECT snapshot_id, fetched_at, Product_id,
+           """ + _LIMIT_VALUE_SQL.format(k="min_temp") + """ AS min_temp,
+           """ + _LIMIT_VALUE_SQL.format(k="max_temp") + """ AS max_temp
+    FROM all_entries
+),
+newest AS (
+    SELECT snapshot_id FROM valid_snapshots ORDER BY fetched_at DESC, snapshot_id DESC LIMIT 1
+),
+limits AS (
+    SELECT l.*, (min_temp IS NOT NULL AND max_temp IS NOT NULL) AS limits_valid
+    FROM all_limits l JOIN newest USING (snapshot_id)
+)"""
+
+# Limits of the newest valid snapshot (DuckDB, for tests).
+CURRENT_LIMITS_SQL = "WITH" + LIMITS_CTE + """
+SELECT snapshot_id, fetched_at, Product_id, min_temp, max_temp, limits_valid FROM limits
+"""

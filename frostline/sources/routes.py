@@ -66,3 +66,22 @@ def route_rejects(route_files: DataFrame) -> DataFrame:
 def route_sizes(routes: DataFrame) -> DataFrame:
     """``file_name, route_points`` for every parsed route (empty routes give 0)."""
     return routes.groupBy("file_name").agg(F.count("*").alias("route_points"))
+
+
+# DuckDB statement of the route rows over a ``route_files`` view; shared as a
+# CTE by the other route queries.
+ROUTE_POINTS_CTE = """
+route_arrays AS (
+    SELECT file_name, json_extract_string(body, '$[*]') AS points
+    FROM route_files
+    WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+route_points AS (
+    SELECT file_name, CAST(generate_subscripts(points, 1) - 1 AS INTEGER) AS pos, unnest(points) AS coordinate
+    FROM route_arrays
+)"""
+
+# Waypoint rows of every route file (DuckDB, for tests).
+ROUTE_WAYPOINTS_SQL = "WITH" + ROUTE_POINTS_CTE + """
+SELECT file_name, pos, coordinate FROM route_points
+"""
