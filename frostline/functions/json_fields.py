@@ -43,15 +43,19 @@ def is_number(v: Column) -> Column:
     return t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
 
-def as_string(v: Column) -> Column:
-    """The decoded JSON string, or null when the value is absent or not a string."""
-    return F.when(variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+def as_string(v: Column, t: Column | None = None) -> Column:
+    """The decoded JSON string, or null when the value is absent or not a string.
 
+    ``t`` is the value's :func:`variant_type` when already computed.
+    """
+    t = variant_type(v) if t is None else t
+    return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
 
-def as_integer_id(v: Column) -> Column:
+
+def as_integer_id(v: Column, t: Column | None = None) -> Column:
     """A JSON integer, an integral JSON number (17.0 gives 17) or text that,
     trimmed of white space, is a decimal integer; null for anything else."""
-    t = variant_type(v)
+    t = variant_type(v) if t is None else t
     text = F.try_variant_get(v, "$", "string")
     return (
         F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
@@ -61,12 +65,16 @@ def as_integer_id(v: Column) -> Column:
     )
 
 
-def as_temperature(v: Column) -> Column:
+def _numeric_type(t: Column) -> Column:
+    return t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+
+
+def as_temperature(v: Column, t: Column | None = None) -> Column:
     """Any JSON number (NaN and infinities included) or the exact text 'NaN'."""
+    t = variant_type(v) if t is None else t
     return (
-        F.when(is_number(v), F.try_variant_get(v, "$", "double"))
-        .when((variant_type(v) == "STRING") & (F.try_variant_get(v, "$", "string") == "NaN"),
-              F.lit(float("nan")))
+        F.when(_numeric_type(t), F.try_variant_get(v, "$", "double"))
+        .when((t == "STRING") & (F.try_variant_get(v, "$", "string") == "NaN"), F.lit(float("nan")))
     )
 
 

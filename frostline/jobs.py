@@ -116,9 +116,9 @@ def reject_unclassifiable(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("message_id", "publish_time", "reject_reason")
 
 
-def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected messages with reason and original payload, kept for audit."""
-    judged = judged_messages(spark, data_dir, distinct=False)
+def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages, one row per message id, with reason and original payload, kept for audit."""
+    judged = judged_messages(spark, data_dir)
     return judged.where(F.col("reject_reason").isNotNull()).select(
         "message_id", "publish_time", "reject_reason", F.col("value").alias("payload"))
 
@@ -438,7 +438,7 @@ def sink_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ddl = ", ".join(f"`{n}` {t}" for n, t in fields)
     history.create_if_missing(spark, path, ddl)
     history.write_batch(rows, path, "batch-0")
-    return history.read_history(spark, path, [n for n, _ in fields])
+    return history.read_history(spark, path, [n for n, _ in fields], ddl)
 
 
 def sink_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.codecs import is_json_object, parse_object, utf8_text
-from frostline.functions.json_fields import as_integer_id, as_string, as_temperature, as_timestamp_ntz
+from frostline.functions.json_fields import (as_integer_id, as_string, as_temperature, as_timestamp_ntz,
+                                             variant_type)
 
 READING_KEYS = ["Rfid_id", "Product_id", "Name", "Measurement_time", "Temp_now", "Trip_time", "Location"]
 READING_DDL = ", ".join(f"{k} VARIANT" for k in READING_KEYS)
@@ -46,25 +47,36 @@ def parse_payloads(messages: DataFrame, payload: str = "value") -> DataFrame:
     ``Measurement_time_text`` and ``Trip_time_text``: the times as received.
     """
     obj = parse_object(utf8_text(F.col(payload)), READING_DDL)
-    staged = messages.withColumn("_obj", obj).withColumn("_ok", is_json_object(F.col("_obj")))
+    staged = messages.withColumn("_obj", obj)
+    # Each field's JSON type is computed once, in its own projection, and
+    # shared by the typing rules below.
+    staged = staged.select(
+        *[F.col(c) for c in messages.columns],
+        is_json_object(F.col("_obj")).alias("_ok"),
+        *[F.col("_obj")[k].alias(f"_v_{k}") for k in READING_KEYS],
+        *[variant_type(F.col("_obj")[k]).alias(f"_t_{k}") for k in READING_KEYS],
+    )
+
+    def v(name: str) -> Column:
+        return F.col(f"_v_{name}")
 
-    def field(name: str) -> Column:
-        return F.col("_obj")[name]
+    def t(name: str) -> Column:
+        return F.col(f"_t_{name}")
 
     def when_object(c: Column) -> Column:
         return F.when(F.col("_ok"), c)
 
-    mtext = when_object(as_string(field("Measurement_time")))
-    ttext = when_object(as_string(field("Trip_time")))
+    mtext = when_object(as_string(v("Measurement_time"), t("Measurement_time")))
+    ttext = when_object(as_string(v("Trip_time"), t("Trip_time")))
     out = staged.select(
         *[F.col(c) for c in messages.columns],
-        when_object(as_string(field("Rfid_id"))).alias("Rfid_id"),
-        when_object(as_integer_id(field("Product_id"))).alias("Product_id"),
-        when_object(as_string(field("Name"))).alias("Name"),
+        when_object(as_string(v("Rfid_id"), t("Rfid_id"))).alias("Rfid_id"),
+        when_object(as_integer_id(v("Product_id"), t("Product_id"))).alias("Product_id"),
+        when_object(as_string(v("Name"), t("Name"))).alias("Name"),
         as_timestamp_ntz(mtext).alias("Measurement_time"),
-        when_object(as_temperature(field("Temp_now"))).alias("Temp_now"),
+        when_object(as_temperature(v("Temp_now"), t("Temp_now"))).alias("Temp_now"),
         as_timestamp_ntz(ttext).alias("Trip_time"),
-        when_object(as_string(field("Location"))).alias("Location"),
+        when_object(as_string(v("Location"), t("Location"))).alias("Location"),
         mtext.alias("Measurement_time_text"),
         ttext.alias("Trip_time_text"),
         F.col("_ok"),

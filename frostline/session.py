@@ -15,7 +15,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "frostline") -> SparkSession:
+                  app_name: str = "frostline", driver_memory: str = "8g") -> SparkSession:
     """A session configured the way the jobs expect (UTC, ANSI, AQE on)."""
     return (
         SparkSession.builder.master(master)
@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.streaming.stateStore.providerClass",
@@ -91,6 +92,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread a coarse input over all cores of the cluster.
+
+    A stored topic kept as a few large files (or one row group) reads as fewer
+    partitions than the cluster has cores, which would leave parsing to a
+    handful of tasks.  Such an input is hash-partitioned on ``key`` (e.g. the
+    message id, so a later dedup on it needs no second shuffle).  An input
+    that already has enough partitions, the normal case for a large table,
+    is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows``.
 

@@ -27,7 +27,9 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet",
     Nothing is parsed or dropped: redeliveries and unusable payloads are kept
     and an empty payload stays an empty byte string.
     """
-    return _as_messages(spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(path), value_name)
+    from frostline.session import spread
+
+    return _as_messages(spread(spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(path), "message_id"), value_name)
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -54,7 +56,9 @@ def stream_messages(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def read_envelopes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Stored push envelopes of the admin topic: ``message_id, publish_time, data``."""
-    return spark.read.schema(ENVELOPE_SCHEMA).format(fmt).load(path)
+    from frostline.session import spread
+
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).format(fmt).load(path), "message_id")
 
 
 def stream_envelopes(spark: SparkSession, path: str, fmt: str = "parquet",

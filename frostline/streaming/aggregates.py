@@ -23,7 +23,7 @@ from frostline.operators.classify import judge
 from frostline.operators.excursions import finite
 from frostline.operators.parse import parse_payloads
 from frostline.session import path_exists, sized_broadcast
-from frostline.streaming.common import (batch_key, event_instant, latest_per_key, read_batches,
+from frostline.streaming.common import (batch_key, each_batch, event_instant, latest_per_key, read_batches,
                                         run_available_now, write_batch_partition)
 
 EVENT_DELAY = "24 hours"
@@ -36,7 +36,10 @@ def accepted_stream(messages: DataFrame, limits: DataFrame, delay: str = EVENT_D
     time; redeliveries share their original's measurement time, so the id
     dedup runs within the same event-time watermark.
     """
-    judged = judge(parse_payloads(messages), limits)
+    # Hash-partition on the id before parsing: parsing runs on all cores even
+    # when the source is one large file, and the id dedup below reuses this
+    # partitioning instead of shuffling again.
+    judged = judge(parse_payloads(messages.repartition("message_id")), limits)
     accepted = (judged.where(F.col("reject_reason").isNull() & F.col("Measurement_time").isNotNull())
                 .withColumn("event_ts", event_instant(F.col("Measurement_time"))))
     return accepted.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["message_id"])
@@ -46,7 +49,7 @@ def _update_log_query(agg: DataFrame, path: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, path, batch_key(checkpoint, batch_id))
 
-    run_available_now(agg.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    run_available_now(agg.writeStream.outputMode("update").foreachBatch(each_batch(handle)), checkpoint)
 
 
 def windowed_stats(accepted: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def run_alert_sessions(spark: SparkSession, messages: DataFrame, limits: DataFra
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, f"{root}/sessions", batch_key(checkpoint, batch_id))
 
-    run_available_now(sessions.writeStream.outputMode("append").foreachBatch(handle), checkpoint)
+    run_available_now(sessions.writeStream.outputMode("append").foreachBatch(each_batch(handle)), checkpoint)
     done = read_batches(spark, f"{root}/sessions",
                         "Rfid_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, alerts BIGINT, "
                         "batch_key STRING").drop("batch_key")

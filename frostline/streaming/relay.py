@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from frostline.operators.alerts import decode_envelopes, keep_alerts
 from frostline.sinks import topic
-from frostline.streaming.common import batch_key, dedup_by_id, run_available_now, write_batch_partition
+from frostline.streaming.common import (batch_key, dedup_by_id, each_batch, run_available_now,
+                                        write_batch_partition)
 
 
 @dataclass
@@ -63,4 +64,4 @@ def start_relay(spark: SparkSession, envelopes: DataFrame, out: RelayOutputs) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         relay_batch(spark, batch, batch_key(out.checkpoint, batch_id), out)
 
-    return run_available_now(deduped.writeStream.foreachBatch(handle), out.checkpoint)
+    return run_available_now(deduped.writeStream.foreachBatch(each_batch(handle)), out.checkpoint)
