@@ -84,7 +84,14 @@ def parse_payloads(messages: DataFrame, payload: str = "value") -> DataFrame:
     reason = (F.when(~F.col("_ok"), F.lit(MALFORMED))
               .when(F.col("Product_id").isNull(), F.lit(BAD_PRODUCT_ID))
               .when(F.col("Temp_now").isNull(), F.lit(BAD_TEMPERATURE)))
-    return out.withColumn("reject_reason", reason).drop("_ok")
+    typed = out.withColumn("reject_reason", reason).drop("_ok")
+    # The parsed fields leave through a one-row ``inline`` (a Generate).  The
+    # optimizer does not push a filter on generated columns below it, so a
+    # later filter such as ``reject_reason IS NULL`` runs on the parsed row;
+    # pushed below, it would repeat ``from_json`` in its own condition and
+    # parse every payload twice (and before any repartition of the input).
+    fields = [c for c in typed.columns if c not in messages.columns]
+    return typed.select(*messages.columns, F.inline(F.array(F.struct(*fields))))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def _update_log_query(agg: DataFrame, path: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, path, batch_key(checkpoint, batch_id))
 
-    run_available_now(agg.writeStream.outputMode("update").foreachBatch(each_batch(handle)), checkpoint)
+    writer = agg.writeStream.outputMode("update").foreachBatch(each_batch(handle, persist=True))
+    run_available_now(writer, checkpoint)
 
 
 def windowed_stats(accepted: DataFrame) -> DataFrame:
@@ -143,7 +144,8 @@ def run_alert_sessions(spark: SparkSession, messages: DataFrame, limits: DataFra
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, f"{root}/sessions", batch_key(checkpoint, batch_id))
 
-    run_available_now(sessions.writeStream.outputMode("append").foreachBatch(each_batch(handle)), checkpoint)
+    writer = sessions.writeStream.outputMode("append").foreachBatch(each_batch(handle, persist=True))
+    run_available_now(writer, checkpoint)
     done = read_batches(spark, f"{root}/sessions",
                         "Rfid_id STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, alerts BIGINT, "
                         "batch_key STRING").drop("batch_key")

@@ -48,6 +48,8 @@ class RelayOutputs:
 def relay_batch(spark: SparkSession, batch: DataFrame, key: str, out: RelayOutputs) -> None:
     decoded = decode_envelopes(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if decoded.isEmpty():
+            return
         alerts = keep_alerts(decoded).select("message_id", "payload")
         write_batch_partition(alerts, out.delivered, key)
         topic.publish_batch(spark, alerts.select(F.col("payload").alias("value")), out.alert_topic, key)
