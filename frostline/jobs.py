@@ -20,7 +20,6 @@ from frostline.operators import alerts, approx, excursions, limits_audit, qualit
 from frostline.operators.classify import attach_limits, judge
 from frostline.operators.history import (HISTORY_COLUMNS, conform, encode_history, history_rows,
                                          stamp_processing_time)
-from frostline.operators.parse import distinct_messages, parse_payloads
 from frostline.operators.readings import assemble, attach_catalog, locate_measurements
 from frostline.plans.asof_limits import judge_as_of
 from frostline.plans.monitor import (accepted_readings, judged_messages, load_current_limits, load_messages,
@@ -28,7 +27,6 @@ from frostline.plans.monitor import (accepted_readings, judged_messages, load_cu
 from frostline.session import fresh_dir, read_table, table_path
 from frostline.sinks import files, history, topic
 from frostline.sources.catalog import read_catalog
-from frostline.sources.limits import current_limits
 from frostline.sources.messages import read_envelopes, read_messages, read_topic_folder
 from frostline.sources.routes import parse_routes, route_rejects
 from frostline.sources.schemas import HISTORY_SCHEMA_NAME, declared_fields
@@ -450,4 +448,3 @@ def sink_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_folder(spark, path)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]

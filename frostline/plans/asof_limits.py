@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.timetext import instant_to_utc_ntz
-from frostline.operators.classify import attach_limits, classify, full_reject_reason
+from frostline.operators.classify import classify, full_reject_reason
 from frostline.session import sized_broadcast
 from frostline.sources.limits import all_limits, parse_snapshot_bodies
 
@@ -65,5 +65,3 @@ def judge_as_of(parsed: DataFrame, snapshots: DataFrame, at: str = "publish_time
     joined = joined.withColumn("_has_limits", F.col("_lim_pid").isNotNull()).drop("_lim_sid", "_lim_pid")
     return classify(full_reject_reason(joined))
 
-
-__all__ = ["attach_snapshot", "judge_as_of", "snapshot_intervals", "attach_limits"]

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Default row bound for broadcasting a dimension (catalog, limits, routes,
-# snapshot intervals).  Sides above it are joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
+# trips, snapshot intervals); their rows are under a few hundred bytes, so a
+# broadcast stays within tens of megabytes.  Sides above it are joined with a
+# shuffle instead.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -31,6 +33,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
 
