@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.timetext import render_instant_utc
+from frostline.functions.codecs import json_object_text
+from frostline.functions.timetext import render_instant_utc, utc_date
 from frostline.operators import alerts, approx, excursions, limits_audit, quality, route_metrics
 from frostline.operators.classify import attach_limits, judge
 from frostline.operators.history import (HISTORY_COLUMNS, conform, encode_history, history_rows,
@@ -196,8 +197,6 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the assembled rows; the published batch is under the work folder.
     """
     rows = assemble_readings(spark, data_dir)
-    from frostline.functions.codecs import json_object_text
-
     values = rows.select(json_object_text(*["Rfid_id", "Product_id", "Name", "Measurement_time",
                                             "Temp_now", "Trip_time", "Location"]).alias("value"))
     topic.publish_batch(spark, values, fresh_dir(spark, "input-topic"), "publish-0")
@@ -317,8 +316,6 @@ def location_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined messages per day and reason."""
     rejects = judged_messages(spark, data_dir).where(F.col("reject_reason").isNotNull())
-    from frostline.functions.timetext import utc_date
-
     return (rejects.groupBy(utc_date(F.col("publish_time")).alias("publish_date"), "reject_reason")
             .agg(F.count("*").alias("rejects"), F.min("publish_time").alias("first_seen"),
                  F.max("publish_time").alias("last_seen")))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.session import is_file, spread
+
 MESSAGE_SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, payload BINARY"
 ENVELOPE_SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, data STRING"
 
@@ -27,8 +29,6 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet",
     Nothing is parsed or dropped: redeliveries and unusable payloads are kept
     and an empty payload stays an empty byte string.
     """
-    from frostline.session import spread
-
     return _as_messages(spread(spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(path), "message_id"), value_name)
 
 
@@ -38,8 +38,6 @@ def stream_path(spark: SparkSession, path: str) -> str:
     The file source watches a folder or a glob; a single stored file is turned
     into a one-file glob (its last character as a character class).
     """
-    from frostline.session import is_file
-
     if is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
@@ -56,8 +54,6 @@ def stream_messages(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def read_envelopes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Stored push envelopes of the admin topic: ``message_id, publish_time, data``."""
-    from frostline.session import spread
-
     return spread(spark.read.schema(ENVELOPE_SCHEMA).format(fmt).load(path), "message_id")
 
 
