@@ -10,12 +10,13 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from frostline.functions.timetext import ntz_micros, seconds_between, utc_date
 from frostline.operators.readings import attach_next_waypoint
+from frostline.operators.timeline import with_next_time, with_run_id
 from frostline.session import sized_broadcast
 
 LATE_SECONDS = 600
@@ -80,16 +81,12 @@ def _tag_rows(parsed: DataFrame) -> DataFrame:
 def signal_gaps(parsed: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Silences longer than ``gap_seconds`` between consecutive distinct times of a tag on a trip.
 
-    Distinct times are found by a grouping that is hash-partitioned on
-    ``(Trip_time, Rfid_id)``, which the window then reuses without a second
-    shuffle.  Redeliveries collapse in the same grouping.
+    Distinct times are a grouping combined map-side (redeliveries collapse
+    there); each time is then linked to the next one of its tag and trip.
     """
-    times = (_tag_rows(parsed).select("Trip_time", "Rfid_id", "Measurement_time")
-             .repartition("Trip_time", "Rfid_id")
-             .dropDuplicates())
-    w = Window.partitionBy("Trip_time", "Rfid_id").orderBy("Measurement_time")
-    pairs = times.select("Trip_time", "Rfid_id", F.col("Measurement_time").alias("gap_start"),
-                         F.lead("Measurement_time").over(w).alias("gap_end"))
+    times = _tag_rows(parsed).select("Trip_time", "Rfid_id", "Measurement_time").dropDuplicates()
+    linked = with_next_time(times, ["Trip_time", "Rfid_id"], "Measurement_time", out="gap_end")
+    pairs = linked.select("Trip_time", "Rfid_id", F.col("Measurement_time").alias("gap_start"), "gap_end")
     gaps = pairs.where(F.col("gap_end").isNotNull()).withColumn(
         "gap_seconds", seconds_between(ntz_micros(F.col("gap_start")), ntz_micros(F.col("gap_end"))))
     return gaps.where(F.col("gap_seconds") > gap_seconds)
@@ -101,20 +98,16 @@ def stuck_runs(parsed: DataFrame, min_readings: int = STUCK_MIN_READINGS) -> Dat
     Readings at the same time count once (the first by publish time, then id).
     NaN equals NaN, as in Spark comparisons.
     """
-    per_time = (_tag_rows(parsed).repartition("Trip_time", "Rfid_id")
+    per_time = (_tag_rows(parsed)
                 .groupBy("Trip_time", "Rfid_id", "Measurement_time")
                 .agg(F.min(F.struct("publish_time", "message_id", "Temp_now")).alias("f"))
                 .select("Trip_time", "Rfid_id", "Measurement_time", F.col("f.Temp_now").alias("Temp_now")))
-    w = Window.partitionBy("Trip_time", "Rfid_id").orderBy("Measurement_time")
-    prev = F.lag("Temp_now").over(w)
-    changed = F.when(prev.isNull() | (prev != F.col("Temp_now")), 1).otherwise(0)
-    marked = per_time.withColumn("_chg", changed).withColumn(
-        "_run", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    marked = with_run_id(per_time, ["Trip_time", "Rfid_id"], "Measurement_time", "Temp_now", out="_run")
     runs = (marked.groupBy("Trip_time", "Rfid_id", "_run")
             .agg(F.min("Measurement_time").alias("run_start"),
                  F.max("Measurement_time").alias("run_end"),
                  F.count("*").alias("readings"),
-                 F.first("Temp_now").alias("Temp_now")))
+                 F.any_value("Temp_now").alias("Temp_now")))
     return runs.where(F.col("readings") >= min_readings).drop("_run")
 
 

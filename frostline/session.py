@@ -111,6 +111,20 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     return df.repartition(target, key) if key else df.repartition(target)
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared work folder and
+    read it back, cutting its lineage.
+
+    For an intermediate that two branches of a plan read: without it each
+    branch would recompute the whole upstream (Spark shares identical
+    exchanges only, and the branches prune columns differently).  The table
+    lives in the shared folder, so it survives the loss of an executor.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows``.
 

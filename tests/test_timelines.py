@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from frostline.operators.excursions import episodes, time_out_of_range
 from frostline.operators.quality import signal_gaps, stuck_runs
+from frostline.operators.timeline import with_next_time, with_run_id
 from tests.helpers import rows_equal
 
 T0 = dt.datetime(2026, 3, 1, 8, 0, 0)
@@ -121,3 +122,25 @@ def test_stuck_runs(spark):
     df = spark.createDataFrame(rows, SCHEMA).withColumn("reject_reason", F.lit(None).cast("string"))
     got = sorted((r["run_start"], r["readings"]) for r in stuck_runs(df).collect())
     assert got == [(T0, 25), (T0 + dt.timedelta(seconds=75), 20)]
+
+
+def test_links_cross_bucket_borders(spark):
+    # small buckets: most links cross a border, and a bucket may be empty
+    rnd = random.Random(3)
+    rows, t = [], {}
+    for i in range(400):
+        key = rnd.choice(["x", "y"])
+        t[key] = t.get(key, T0) + dt.timedelta(seconds=rnd.choice([1, 2, 7, 30]))
+        rows.append((key, t[key], rnd.choice([1.0, 1.0, 2.0, float("nan")])))
+    df = spark.createDataFrame(rows, "k STRING, ts TIMESTAMP_NTZ, v DOUBLE")
+    got_next = {(r["k"], r["ts"]): r["nxt"] for r in with_next_time(df, ["k"], "ts", "nxt", bucket_seconds=10).collect()}
+    got_run = {(r["k"], r["ts"]): r["run"] for r in with_run_id(df, ["k"], "ts", "v", "run", bucket_seconds=10).collect()}
+    for key in ("x", "y"):
+        seq = sorted((ts, v) for k, ts, v in rows if k == key)
+        run = 0
+        for i, (ts, v) in enumerate(seq):
+            assert got_next[(key, ts)] == (seq[i + 1][0] if i + 1 < len(seq) else None)
+            prev = seq[i - 1][1] if i else None
+            if i == 0 or not (prev == v or (math.isnan(prev) and math.isnan(v))):
+                run += 1
+            assert got_run[(key, ts)] == run
