@@ -36,21 +36,34 @@ def _newest_per_identity(rows: DataFrame) -> DataFrame:
 
 def merge_history(spark: SparkSession, batch_rows: DataFrame, table: str, staging: str) -> None:
     """Upsert ``batch_rows`` (history columns + message_id, publish_time) into ``table``."""
-    new = batch_rows.select(*UPSERT_COLUMNS).withColumn(
-        "measurement_date", F.to_date(as_timestamp_ntz(F.col("Measurement_time"))))
+    new = batch_rows.select(*UPSERT_COLUMNS)
     if path_exists(spark, table):
         # Only the date partitions this batch touches are read (dynamic
         # partition pruning through the broadcast date list).
-        dates = F.broadcast(new.select(F.col("measurement_date").alias("_d")).distinct())
-        stored = spark.read.schema(new.schema).parquet(table)
+        dated = new.withColumn("measurement_date", _date())
+        dates = F.broadcast(dated.select(F.col("measurement_date").alias("_d")).distinct())
+        stored = spark.read.schema(dated.schema).parquet(table)
         stored = stored.join(dates, stored["measurement_date"].eqNullSafe(F.col("_d")), "left_semi")
-        both = new.unionByName(stored.select(*new.columns))
+        both = new.unionByName(stored.select(*UPSERT_COLUMNS))
     else:
         both = new
-    merged = _newest_per_identity(both.drop("measurement_date")).withColumn(
-        "measurement_date", F.to_date(as_timestamp_ntz(F.col("Measurement_time"))))
+    merged = _newest_per_identity(both).withColumn("measurement_date", _date())
+    if both is new:
+        # First batch: nothing stored is read, so the table is written in place.
+        _overwrite_dates(merged, table)
+        return
+    # The merged rows are staged first: a table cannot be overwritten by a plan
+    # that reads it.
     merged.write.mode("overwrite").partitionBy("measurement_date").parquet(staging)
-    (spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    _overwrite_dates(spark.read.schema(merged.schema).parquet(staging), table)
+
+
+def _date() -> F.Column:
+    return F.to_date(as_timestamp_ntz(F.col("Measurement_time")))
+
+
+def _overwrite_dates(rows: DataFrame, table: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("measurement_date").parquet(table))
 
 
