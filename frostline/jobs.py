@@ -219,6 +219,11 @@ def route_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_metrics.with_empty_routes(lengths, raw, route_rejects(raw))
 
 
+def route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned stops along every route: runs of a repeated waypoint and their scheduled wait."""
+    return route_metrics.route_stops(_routes(spark, data_dir))
+
+
 def trip_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each trip had got along its route by its last measurement."""
     return route_metrics.trip_progress(_trips(spark, data_dir), _routes(spark, data_dir),

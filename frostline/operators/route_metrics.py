@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.functions.geo import coordinate_lat, coordinate_lon, haversine_km
@@ -29,6 +29,26 @@ def route_lengths(routes: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(dist), F.lit(0.0)).alias("length_km")))
 
 
+def route_stops(routes: DataFrame, step_seconds: int = ROUTE_STEP_SECONDS) -> DataFrame:
+    """Planned stops: runs of one waypoint repeated at consecutive positions.
+
+    One row per run of at least two equal points: ``file_name``, ``first_pos``,
+    ``last_pos``, ``points`` and ``stop_seconds`` (the scheduled wait,
+    ``step * (points - 1)``).  A window per route file is bounded by the size
+    of that one route document.
+    """
+    w = Window.partitionBy("file_name").orderBy("pos")
+    changed = F.when(F.lag("coordinate").over(w).eqNullSafe(F.col("coordinate")), 0).otherwise(1)
+    runs = (routes.withColumn("_chg", changed)
+            .withColumn("_run", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("file_name", "_run")
+            .agg(F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"),
+                 F.any_value("coordinate").alias("coordinate"), F.count("*").alias("points")))
+    return (runs.where(F.col("points") >= 2)
+            .select("file_name", "first_pos", "last_pos", "coordinate", "points",
+                    ((F.col("points") - 1) * step_seconds).cast("bigint").alias("stop_seconds")))
+
+
 def with_empty_routes(lengths: DataFrame, route_files: DataFrame, rejected: DataFrame) -> DataFrame:
     """Add files whose route is an empty array (0 waypoints, 0 km)."""
     empty = (route_files.select("file_name")
@@ -119,3 +139,18 @@ SELECT trip_id, CAST(readings AS BIGINT) AS readings, last_measured, route_point
        coalesce(last_pos = route_points - 1, false) AS completed
 FROM progress
 """
+
+ROUTE_STOPS_SQL = "WITH" + ROUTE_POINTS_CTE + """,
+marked AS (
+    SELECT file_name, pos, coordinate,
+           CASE WHEN lag(coordinate) OVER (PARTITION BY file_name ORDER BY pos) IS NOT DISTINCT FROM coordinate
+                THEN 0 ELSE 1 END AS chg
+    FROM route_points
+),
+runs AS (
+    SELECT *, sum(chg) OVER (PARTITION BY file_name ORDER BY pos ROWS UNBOUNDED PRECEDING) AS run FROM marked
+)
+SELECT file_name, min(pos) AS first_pos, max(pos) AS last_pos, any_value(coordinate) AS coordinate,
+       count(*) AS points, CAST((count(*) - 1) * 3 AS BIGINT) AS stop_seconds
+FROM runs GROUP BY file_name, run HAVING count(*) >= 2
+"""

@@ -105,8 +105,12 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     that already has enough partitions, the normal case for a large table,
     is returned unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect): leave the input as is
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)
 

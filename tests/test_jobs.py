@@ -38,6 +38,7 @@ COLUMNS = {
                             "Trip_time", "Location"],
     jobs.export_route_schedules: ["trip_id", "pos", "coordinate", "waypoint_time"],
     jobs.route_length: ["file_name", "waypoints", "length_km"],
+    jobs.route_stops: ["file_name", "first_pos", "last_pos", "coordinate", "points", "stop_seconds"],
     jobs.trip_progress: ["trip_id", "readings", "last_measured", "route_points", "last_pos", "completed"],
     jobs.excursion_rate_daily: ["measurement_date", "Product_id", "readings", "warnings", "warning_rate"],
     jobs.excursion_episodes: ["Trip_time", "Rfid_id", "episode_start", "episode_end", "readings", "min_temp",
@@ -71,6 +72,9 @@ COLUMNS = {
     jobs.reclassify_with_new_limits: ["message_id", "Product_id", "Temp_now", "old_status", "new_status"],
     jobs.sink_history_table: HISTORY,
     jobs.sink_topic: ["value"],
+    jobs.alert_readings: ["message_id", "publish_time", "Rfid_id", "Product_id", "Name", "Temp_now", "min_temp",
+                          "max_temp", "Measurement_time", "Trip_time", "Location", "status"],
+    jobs.quarantine_messages: ["message_id", "publish_time", "reject_reason", "payload"],
     stream_jobs.stream_monitor: HISTORY,
     stream_jobs.stream_alert_relay: ["message_id", "payload"],
     stream_jobs.stream_dedup_messages: ["message_id", "publish_time", "payload"],

@@ -11,7 +11,7 @@ import pytest
 
 from frostline.operators.limits_audit import change_log, validation_report
 from frostline.operators.readings import locate_measurements
-from frostline.operators.route_metrics import route_lengths, trip_progress, trip_schedules
+from frostline.operators.route_metrics import route_lengths, route_stops, trip_progress, trip_schedules
 from frostline.plans.asof_limits import attach_snapshot
 from frostline.sources.limits import all_limits, current_limits
 from frostline.sources.routes import parse_routes, route_rejects
@@ -162,3 +162,10 @@ def test_schedules_and_progress(spark, route_files, trips):
     (row,) = trip_progress(trips, parse_routes(route_files), meas).collect()
     assert (row["trip_id"], row["readings"], row["route_points"], row["last_pos"], row["completed"]) == \
         (1, 2, 3, 1, False)
+
+
+def test_route_stops(spark):
+    files = spark.createDataFrame([("r.json", '["A", "B", "B", "B", "C", "A", "A"]'), ("e.json", "[]")],
+                                  "file_name STRING, body STRING")
+    got = sorted(tuple(r) for r in route_stops(parse_routes(files)).collect())
+    assert got == [("r.json", 1, 3, "B", 3, 6), ("r.json", 5, 6, "A", 2, 3)]

@@ -31,6 +31,7 @@ CASES = {
     "export_route_schedules": (jobs.export_route_schedules, route_metrics.TRIP_SCHEDULE_SQL),
     "route_length": (jobs.route_length, route_metrics.ROUTE_LENGTH_SQL),
     "trip_progress": (jobs.trip_progress, route_metrics.TRIP_PROGRESS_SQL),
+    "route_stops": (jobs.route_stops, route_metrics.ROUTE_STOPS_SQL),
     "dedupe_messages": (jobs.dedupe_messages, quality.DELIVERY_COUNTS_SQL),
     "duplicate_delivery_report": (jobs.duplicate_delivery_report, quality.DUPLICATE_DELIVERIES_SQL),
     "products_without_limits": (jobs.products_without_limits, limits_audit.PRODUCTS_WITHOUT_LIMITS_SQL),
