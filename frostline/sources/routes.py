@@ -8,6 +8,8 @@ instead of being half-read.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +28,11 @@ def route_bodies_from_folder(spark: SparkSession, path: str) -> DataFrame:
     root = path.rstrip("/")
     raw = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body")))
-    rel = F.regexp_replace(F.col("file_path"), r"^.*?" + _escape(root.split("://")[-1]) + "/", "")
+    # file paths come back as URIs (file:/..., hdfs://host/...); keep what follows the root
+    rel = F.regexp_replace(F.col("file_path"), r"^.*?" + re.escape(root.split("://")[-1]) + "/", "")
     return raw.select(rel.alias("file_name"), "body")
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + c if c in r".^$*+?()[]{}|\/" else c for c in text)
-
-
 def _checked(route_files: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("body"), "array<variant>", _ARRAY_OPTIONS)
     arr = F.when(F.col("body").rlike(r"^\s*\[[\s\S]*\]\s*$"), parsed)
