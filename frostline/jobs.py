@@ -12,6 +12,7 @@ Stream jobs live in :mod:`frostline.streaming.jobs`.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -382,22 +383,28 @@ def _history_from_publish_time(judged: DataFrame) -> DataFrame:
         F.col("Trip_time_text").alias("Trip_time"), "Location", "message_id")
 
 
-def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the history table from all stored messages with the limits current at arrival.
 
-    The table is overwritten by measurement date (idempotent); rejects are
-    written next to it with their reason and the snapshot used.
+    The table (``<out_dir>/history``, a fresh folder by default) is
+    overwritten by measurement date, so rebuilding into the same folder twice
+    leaves the same table; rejects are written next to it with their reason
+    and the snapshot used.  The judged messages feed both writes and are
+    computed once.
     """
-    judged = _as_of_judged(spark, data_dir)
-    out = fresh_dir(spark, "history-backfill")
-    history.overwrite_by_date(_history_from_publish_time(judged).drop("message_id"), f"{out}/history")
-    rejects = judged.where(F.col("reject_reason").isNotNull()).select(
-        "message_id", "publish_time", "reject_reason", "snapshot_id", F.col("value").alias("payload"))
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    out = out_dir or fresh_dir(spark, "history-backfill")
+    judged = _as_of_judged(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        history.overwrite_by_date(_history_from_publish_time(judged).drop("message_id"), f"{out}/history")
+        rejects = judged.where(F.col("reject_reason").isNotNull()).select(
+            "message_id", "publish_time", "reject_reason", "snapshot_id", F.col("value").alias("payload"))
+        rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    finally:
+        judged.unpersist()
     return history.read_history(spark, f"{out}/history", HISTORY_COLUMNS)
 
 
-def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Re-judge messages rejected for missing or bad limits with the newest limits.
 
     Recovered rows are appended to a history table and marked resolved in the
@@ -406,15 +413,19 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = _as_of_judged(spark, data_dir)
     waiting = judged.where(F.col("reject_reason").isin("unknown_product", "bad_limits")).drop(
         "min_temp", "max_temp", "limits_valid", "snapshot_id", "status")
+    # back to the parse-level reason: only a missing temperature can remain
     waiting = waiting.withColumn(
         "reject_reason",
         F.when(F.col("Temp_now").isNull(), F.lit("bad_temperature")))
     again = judge(waiting, load_current_limits(spark, data_dir))
-    recovered = _history_from_publish_time(again)
-    out = fresh_dir(spark, "replay")
-    history.write_batch(recovered.drop("message_id"), f"{out}/history", "replay")
-    (recovered.select("message_id", F.current_timestamp().alias("resolved_at"))
-     .write.mode("overwrite").parquet(f"{out}/resolved"))
+    recovered = _history_from_publish_time(again).persist(StorageLevel.MEMORY_AND_DISK)
+    out = out_dir or fresh_dir(spark, "replay")
+    try:
+        history.write_batch(recovered.drop("message_id"), f"{out}/history", "replay")
+        (recovered.select("message_id", F.current_timestamp().alias("resolved_at"))
+         .write.mode("overwrite").parquet(f"{out}/resolved"))
+    finally:
+        recovered.unpersist()
     return history.read_history(spark, f"{out}/history", HISTORY_COLUMNS)
 
 

@@ -116,9 +116,9 @@ def test_stream_monitor_equals_the_batch_history(spark, small_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_backfill_is_idempotent_and_covers_every_distinct_message(spark, small_dir):
-    first = jobs.backfill_history(spark, small_dir)
-    second = jobs.backfill_history(spark, small_dir)
-    cols = [c for c in HISTORY]
-    assert first.select(*cols).exceptAll(second.select(*cols)).count() == 0
-    assert first.count() == second.count()
+def test_backfill_twice_into_one_folder_leaves_the_same_table(spark, small_dir, tmp_path):
+    out = str(tmp_path / "backfill")
+    first = [tuple(r) for r in jobs.backfill_history(spark, small_dir, out).collect()]
+    second = jobs.backfill_history(spark, small_dir, out)
+    assert second.count() == len(first)
+    assert second.exceptAll(spark.createDataFrame(first, second.schema)).count() == 0
