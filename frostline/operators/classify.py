@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from frostline.operators.parse import (BAD_LIMITS, BAD_PRODUCT_ID, BAD_TEMPERATURE, MALFORMED, PARSED_CTE,
                                        UNKNOWN_PRODUCT)
-from frostline.session import sized_broadcast
+from frostline.session import row_bound_of, sized_broadcast
 from frostline.sources.limits import LIMITS_CTE
 
 OK = "Ok"
@@ -29,7 +29,8 @@ def attach_limits(readings: DataFrame, limits: DataFrame, keep_snapshot: bool =
     if keep_snapshot:
         cols.append("snapshot_id")
     lim = limits.select(*cols).withColumnRenamed("Product_id", "_lim_pid")
-    joined = readings.join(sized_broadcast(lim), readings["Product_id"] == F.col("_lim_pid"), "left")
+    joined = readings.join(sized_broadcast(lim, row_bound=row_bound_of(limits)),
+                           readings["Product_id"] == F.col("_lim_pid"), "left")
     return joined.withColumn("_has_limits", F.col("_lim_pid").isNotNull()).drop("_lim_pid")
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.sources.limits import LIMITS_CTE, all_limits, parse_snapshot_bodies
-from frostline.session import sized_broadcast
+from frostline.session import row_bound_of, sized_broadcast
 
 
 def products_without_limits(catalog: DataFrame, limits: DataFrame) -> DataFrame:
     """Catalog products the limits cannot judge: 'missing' (no row) or 'invalid'."""
     lim = limits.select(F.col("Product_id").alias("_pid"), "limits_valid")
-    joined = catalog.join(sized_broadcast(lim), F.col("Product_id") == F.col("_pid"), "left")
+    joined = catalog.join(sized_broadcast(lim, row_bound=row_bound_of(limits)),
+                          F.col("Product_id") == F.col("_pid"), "left")
     reason = (F.when(F.col("_pid").isNull(), F.lit("missing"))
               .when(~F.col("limits_valid"), F.lit("invalid")))
     return (joined.select("Product_id", "Product_name", reason.alias("reason"))

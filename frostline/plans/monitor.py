@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from frostline.operators.classify import judge
 from frostline.operators.history import stamp_processing_time
 from frostline.operators.parse import distinct_messages, parse_payloads
-from frostline.session import read_table
-from frostline.sources.limits import current_limits
+from frostline.session import read_table, with_row_bound
+from frostline.sources.limits import current_limits, limits_row_bound
 from frostline.sources.messages import read_messages
 from frostline.session import table_path
 
@@ -27,8 +27,9 @@ def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_current_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Limits of the newest valid supplier snapshot."""
-    return current_limits(read_table(spark, data_dir, "supplier_snapshots"))
+    """Limits of the newest valid supplier snapshot, with a proven row bound for broadcasting."""
+    snapshots = read_table(spark, data_dir, "supplier_snapshots")
+    return with_row_bound(current_limits(snapshots), limits_row_bound(snapshots))
 
 
 def parsed_messages(spark: SparkSession, data_dir: str, distinct: bool = False) -> DataFrame:

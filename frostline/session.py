@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,13 +130,33 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+_ROW_BOUNDS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def with_row_bound(df: DataFrame, bound: int) -> DataFrame:
+    """Record a proven upper bound on the rows of ``df`` (see :func:`sized_broadcast`)."""
+    _ROW_BOUNDS[df] = bound
+    return df
+
+
+def row_bound_of(df: DataFrame) -> int | None:
+    """The bound recorded for ``df``, if any; a projection or filter of it keeps it."""
+    return _ROW_BOUNDS.get(df)
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, row_bound: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows``.
 
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a big
-    input.  Above the bound the frame is returned unmarked and the join falls
-    back to a shuffle (sort-merge or shuffled hash, chosen by AQE).
+    The proof is ``row_bound`` when the caller has one (e.g. from the source
+    documents), else a count of at most ``max_rows + 1`` rows, which stops
+    early on a big input.  Above the bound the frame is returned unmarked and
+    the join falls back to a shuffle (sort-merge or shuffled hash, chosen by
+    AQE).
     """
+    if row_bound is None:
+        row_bound = row_bound_of(df)
+    if row_bound is not None and row_bound <= max_rows:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

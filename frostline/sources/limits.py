@@ -59,6 +59,18 @@ def latest_valid_snapshot(snapshots: DataFrame) -> DataFrame:
     return parsed.join(F.broadcast(newest), "snapshot_id", "left_semi")
 
 
+def limits_row_bound(snapshots: DataFrame) -> int:
+    """A proven upper bound on the rows of :func:`current_limits`.
+
+    The limits hold one row per element of one stored array, and an array has
+    at most one more element than its body has commas; the largest such count
+    over all bodies bounds every snapshot.  One small aggregate, no parsing.
+    """
+    commas = F.length("body") - F.length(F.regexp_replace("body", ",", ""))
+    value = snapshots.agg(F.max(commas + 1)).first()[0]
+    return int(value or 0)
+
+
 def current_limits(snapshots: DataFrame) -> DataFrame:
     """Limits of the newest valid snapshot, keyed by ``Product_id``."""
     return explode_limits(latest_valid_snapshot(snapshots)).select(*LIMITS_COLUMNS)
