@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm import line_dedup, mixing, packing, text_rules, token_store
-from frostline.session import read_table
+from frostline.llm import line_dedup, mixing, packing, quality_model, text_rules, token_store, vector_search, warc
+from frostline.llm.near_duplicates import near_duplicates as near_duplicate_groups
+from frostline.session import fresh_dir, read_table
 
 DOCUMENT_END = 2
 SEQUENCE_END = 1
 SEQUENCE_TOKENS = 4096
+MIN_QUALITY = 0.3
 
 
 def word_tokenizer() -> str:
@@ -47,3 +49,29 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), word_tokenizer(), SEQUENCE_TOKENS, SEQUENCE_END)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), SEQUENCE_TOKENS)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's score of every document; a fifth of the ids is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    network = quality_model.train_on(docs, read_table(spark, data_dir, "labels"))
+    return quality_model.score_quality(docs, network, ["doc_id"]).select(
+        "doc_id", quality_model.held_out().alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return vector_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and read the records' headers back."""
+    folder = fresh_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, payload=False).select(
+        warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_of("refers_to").alias("refers_to"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
