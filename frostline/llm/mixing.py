@@ -137,3 +137,19 @@ def words_taken(mix: Mix) -> DataFrame:
     """``mix.documents`` with ``taken``: the words that the mix takes from each document, repeats counted."""
     taken = mix.parts.groupBy("row_no").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
     return mix.documents.join(taken, "row_no", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as its share of words taken, up to ``max_repeats`` times.
+
+    A fraction becomes a whole copy for as many of the documents, chosen by a
+    hash of the id.  Rows that repeat an id have the same share.
+    """
+    taken = words_taken(mix_sources(docs, **options)).groupBy("doc_id").agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("share"))
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("copy")), F.lit(1 << 20)) / F.lit(1 << 20)
+    copies = taken.select(F.col("doc_id").alias("_doc"), F.floor(F.col("share") + chance).cast("int").alias("_copies")).where("_copies > 0")
+    return (
+        docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_doc")))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .drop("_doc", "_copies", "_copy")
+    )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm import line_dedup, mixing, packing, quality_model, text_rules, token_store, vector_search, warc
+from frostline.llm import line_dedup, mixing, packing, quality_model, substring_dedup, text_rules, token_store, vector_search, warc
 from frostline.llm.near_duplicates import near_duplicates as near_duplicate_groups
 from frostline.session import fresh_dir, read_table
 
@@ -75,3 +75,8 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without strings of 50 bytes that an earlier one holds."""
+    return substring_dedup.removal_summary(substring_dedup.drop_repeated_bytes(read_table(spark, data_dir, "documents"), 50))
