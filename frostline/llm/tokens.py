@@ -19,7 +19,9 @@ _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòó
 _SIGNS = r"!-&(-/:-@\[-`{-~"
 _RUNS = re.compile(f"[{_LETTERS}]+|[{_SIGNS}]+")
 _PLAIN = re.compile(f"[{_LETTERS}{_SIGNS}]+")
-MAX_CACHED = 400_000
+# About 200 bytes each.  A word that was forgotten is put together again from its runs.
+MAX_WORDS = 400_000
+MAX_RUNS = 1_000_000
 
 
 class WordEncoder:
@@ -52,8 +54,9 @@ class WordEncoder:
         """The ids of a whole text; none for a null or empty one."""
         if not text:
             return b""
-        if len(self.words) > MAX_CACHED or len(self.runs) > MAX_CACHED:
+        if len(self.words) > MAX_WORDS:
             self.words.clear()
+        if len(self.runs) > MAX_RUNS:
             self.runs.clear()
         known = self.words
         words = text.encode("utf-8").split()
