@@ -24,10 +24,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.shingles import mix
 from frostline.llm.suffix_array import common_prefix_reaches, suffix_array
 from frostline.session import materialize
 
@@ -92,50 +92,86 @@ def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
 
 
-ANCHOR_TYPES = {"shard": pa.int64(), "row": pa.int64(), "anchors": pa.binary(), "docs": pa.binary(), "rows": pa.binary()}
+ANCHOR_TYPES = {"shard": pa.int64(), "settled": pa.bool_(), "tags": pa.binary(), "rows": pa.binary()}
 SPAN_TYPES = {"shard": pa.int64(), "row": pa.int64(), "starts": pa.binary(), "ends": pa.binary(), "docs": pa.binary(),
               "rows": pa.binary(), "places": pa.binary(), "sizes": pa.binary(), "text": pa.binary()}
+SQL_TYPES = {pa.int64(): "long", pa.bool_(): "boolean", pa.binary(): "binary"}
 
 
 def _schema(types: dict[str, pa.DataType]) -> str:
-    return ", ".join(f"{n} {'long' if t == pa.int64() else 'binary'}" for n, t in types.items())
+    return ", ".join(f"{n} {SQL_TYPES[t]}" for n, t in types.items())
+
+
+def _tags(anchors: np.ndarray) -> np.ndarray:
+    """Half of an anchor: enough to tell those of a shard apart; a mistake only adds text to compare."""
+    return (anchors >> np.uint64(32)).astype("<u4")
 
 
 def _shared_anchors(texts: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each document the anchors that others hold as well: row, ``anchors``."""
+    """For each document the anchors that others hold as well: row, ``tags``."""
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t, _ in _by_batch(batches, length):
-            order = np.lexsort((t.doc[t.owner], t.anchor))
-            anchor, doc, row = t.anchor[order], t.doc[t.owner][order], t.row[t.owner][order]
-            first = np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)]
-            group = np.cumsum(first) - 1
-            starts = np.flatnonzero(first)
-            shared = (doc != doc[starts][group])
-            shared = np.logical_or.reduceat(shared, starts)[group] if len(starts) else shared
-            rows = [(None, r, a, None, None) for r, a in _blobs(row[shared], [anchor[shared]])]
-            rows += [(s, None, a, d, r) for s, a, d, r in _blobs((anchor[starts] % np.uint64(shards)).astype(np.int64), [anchor[starts], doc[starts], row[starts]])]
-            yield _batch(rows, ANCHOR_TYPES)
+            order = np.lexsort((t.owner, t.anchor))
+            anchor, row = t.anchor[order], t.row[t.owner[order]]
+            starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)])
+            group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(anchor))))
+            shared = np.logical_or.reduceat(row != row[starts][group], starts)[group] if len(starts) else np.empty(0, bool)
+            # Copies inside the batch are settled here; one of them goes on to meet those of other batches.
+            batch = []
+            for settled, chosen in ((True, np.flatnonzero(shared)), (False, starts)):
+                chosen = chosen[np.argsort(row[chosen], kind="stable")]
+                shard = (anchor[chosen] % np.uint64(shards)).astype(np.int64)
+                batch += [(s, settled, a, r) for s, a, r in _blobs(shard, [_tags(anchor[chosen]), row[chosen]])]
+            yield _batch(batch, ANCHOR_TYPES)
 
     def meet(blobs: pd.DataFrame) -> pd.DataFrame:
-        anchor = np.frombuffer(b"".join(blobs["anchors"]), np.uint64)
-        doc, row = (np.frombuffer(b"".join(blobs[c]), np.int64) for c in ("docs", "rows"))
-        order = np.lexsort((doc, anchor))
-        anchor, doc, row = anchor[order], doc[order], row[order]
-        starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-        group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(anchor))))
-        shared = np.logical_or.reduceat(doc != doc[starts][group], starts)[group]
-        return pd.DataFrame(list(_blobs(row[shared], [anchor[shared]])), columns=["row", "anchors"])
+        settled = blobs["settled"].to_numpy(bool)
+        known, open_ = ((np.frombuffer(b"".join(part["tags"]), "<u4"), np.frombuffer(b"".join(part["rows"]), np.int64))
+                        for part in (blobs[settled], blobs[~settled]))
+        order = np.argsort(open_[0], kind="stable")
+        tag, row = open_[0][order], open_[1][order]
+        starts = np.flatnonzero(np.append(True, tag[1:] != tag[:-1])[:len(tag)])
+        group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(tag))))
+        shared = np.logical_or.reduceat(row != row[starts][group], starts)[group] if len(starts) else np.empty(0, bool)
+        row, tag = np.append(known[1], row[shared]), np.append(known[0], tag[shared])
+        return pd.DataFrame(list(_blobs(row, [tag])), columns=["row", "tags"])
+
+    found = texts.mapInArrow(gather, _schema(ANCHOR_TYPES))
+    return found.groupBy("shard").applyInPandas(meet, "row long, tags binary")
+
+
+def _squeezed(texts: DataFrame) -> DataFrame:
+    """The same rows with compressed texts, for a join that shuffles them."""
+
+    def squeeze(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array([packer.compress(t) for t in batch["text"].to_pylist()], pa.binary()))
+
+    return texts.mapInArrow(squeeze, texts.schema)
 
-    found = materialize(texts.mapInArrow(gather, _schema(ANCHOR_TYPES)), "anchors")
-    met = found.where("shard IS NOT NULL").groupBy("shard").applyInPandas(meet, "row long, anchors binary")
-    return found.where("shard IS NULL").select("row", "anchors").unionByName(met)
+
+def _unsqueezed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with their texts, about a hundred megabytes at most at a time."""
+    unpacker = zstandard.ZstdDecompressor()
+    for batch in batches:
+        for at in range(0, batch.num_rows, 2048):
+            part = batch.slice(at, 2048)
+            texts = pa.array([unpacker.decompress(t) for t in part["text"].to_pylist()], pa.binary())
+            yield part.set_column(part.schema.get_field_index("text"), "text", texts)
 
 
 def _repeats_in_shard(blobs: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Spans of documents (row, starts, ends) whose strings an earlier document of the shard holds."""
-    data = np.frombuffer(b"".join(blobs["text"]), np.uint8)
-    doc, row, place, size = (np.frombuffer(b"".join(blobs[c]), np.int64) for c in ("docs", "rows", "places", "sizes"))
+    """Spans of documents (row, starts, ends) whose strings an earlier document of the shard holds, and those known before."""
+    settled, blobs = blobs[blobs["text"].isna()], blobs[blobs["text"].notna()]
+    known = list(zip(settled["row"], settled["starts"], settled["ends"]))
+    if blobs.empty:
+        return pd.DataFrame(known, columns=["row", "starts", "ends"])
+    data = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, blobs["text"])), np.uint8)
+    doc, row = (np.frombuffer(b"".join(blobs[c]), np.int64) for c in ("docs", "rows"))
+    place, size = (np.frombuffer(b"".join(blobs[c]), "<u4").astype(np.int64) for c in ("places", "sizes"))
     begins = np.cumsum(size) - size
     owner = np.repeat(np.arange(len(size)), size)
     order = suffix_array(data, length)
@@ -145,7 +181,7 @@ def _repeats_in_shard(blobs: pd.DataFrame, length: int) -> pd.DataFrame:
     group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
     again = np.sort(order[docs > np.minimum.reduceat(docs, starts)[group]])
     at = place[owner[again]] + again - begins[owner[again]]
-    return pd.DataFrame([(r, s, e) for r, s, e in _blobs(row[owner[again]], [at, at + length])], columns=["row", "starts", "ends"])
+    return pd.DataFrame(known + list(_blobs(row[owner[again]], [at, at + length])), columns=["row", "starts", "ends"])
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,12 +209,13 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = rows.select("row", "doc", "text").where(F.octet_length("text") >= length)
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in _unsqueezed(batches):
             shared = batch["shared"].to_pylist()
             for t, part in _by_batch([batch], length):
-                held = [np.frombuffer(b"".join(shared[i]), np.uint64) for i in part]
-                known = np.concatenate([mix(h + np.uint64(k)) for k, h in enumerate(held)])
-                chosen = np.flatnonzero(np.isin(mix(t.anchor + t.owner.astype(np.uint64)), known))
+                held = [np.frombuffer(b"".join(shared[i]), "<u4") for i in part]
+                known = np.concatenate([h + (np.uint64(k) << np.uint64(32)) for k, h in enumerate(held)])
+                chosen = np.flatnonzero(np.isin(_tags(t.anchor) + (t.owner.astype(np.uint64) << np.uint64(32)), known))
                 first: dict[bytes, int] = {}
                 again = []
                 for i in chosen[np.argsort(t.doc[t.owner[chosen]], kind="stable")].tolist():
@@ -189,23 +226,21 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                 again = np.array(again, np.int64)
                 local = t.start - t.begins[t.owner]
                 size = t.end - t.start
-                rows = [(None, r, s, e, *[None] * 5) for r, s, e in _blobs(t.row[t.owner[again]], [local[again], (local + size)[again]])]
+                rows = [(r % shards, r, s, e, *[None] * 5) for r, s, e in _blobs(t.row[t.owner[again]], [local[again], (local + size)[again]])]
                 shard = (t.anchor[sent] % np.uint64(shards)).astype(np.int64)
                 for at in np.split(np.argsort(shard, kind="stable"), np.flatnonzero(np.diff(np.sort(shard))) + 1) if len(sent) else []:
                     i = sent[at]
-                    rows.append((int(shard[at[0]]), None, None, None, t.doc[t.owner[i]].tobytes(), t.row[t.owner[i]].tobytes(), local[i].tobytes(),
-                                 size[i].tobytes(), b"".join(t.data[a:b].tobytes() for a, b in zip(t.start[i], t.end[i]))))
+                    rows.append((int(shard[at[0]]), 0, None, None, t.doc[t.owner[i]].tobytes(), t.row[t.owner[i]].tobytes(), local[i].astype("<u4").tobytes(),
+                                 size[i].astype("<u4").tobytes(), packer.compress(b"".join(t.data[a:b].tobytes() for a, b in zip(t.start[i], t.end[i])))))
                 yield _batch(rows, SPAN_TYPES)
 
-    shared = _shared_anchors(texts, length, shards).groupBy("row").agg(F.collect_list("anchors").alias("shared"))
-    found = materialize(texts.join(shared, "row").mapInArrow(stretches, _schema(SPAN_TYPES)), "stretches")
-    sorted_ = found.where("shard IS NOT NULL").groupBy("shard").applyInPandas(
-        lambda blobs: _repeats_in_shard(blobs, length), "row long, starts binary, ends binary")
-    spans = found.where("shard IS NULL").select("row", "starts", "ends").unionByName(sorted_)
-    spans = spans.groupBy("row").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"), )
+    shared = _shared_anchors(texts, length, shards).groupBy("row").agg(F.collect_list("tags").alias("shared"))
+    found = _squeezed(texts).join(shared, "row").mapInArrow(stretches, _schema(SPAN_TYPES))
+    spans = found.groupBy("shard").applyInPandas(lambda blobs: _repeats_in_shard(blobs, length), "row long, starts binary, ends binary")
+    spans = spans.groupBy("row").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _unsqueezed(batches):
             out = []
             for doc_id, text, starts, ends in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "starts", "ends"))):
                 a, b = merge_spans(*(np.frombuffer(b"".join(x or []), np.int64) for x in (starts, ends)))
@@ -215,7 +250,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
             types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "n_bytes", "starts", "ends", "kept"])
 
-    return rows.select("doc_id", "row", "text").join(materialize(spans, "spans"), "row", "left").mapInArrow(
+    return _squeezed(rows.select("doc_id", "row", "text")).join(materialize(spans, "spans"), "row", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
 
 
