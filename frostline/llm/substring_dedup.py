@@ -32,7 +32,7 @@ from frostline.llm.suffix_array import common_prefix_reaches, suffix_array
 from frostline.session import materialize
 
 GRAM = 12
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 2 << 20
 TEXT_BYTES_AT_ONCE = 1 << 20
 FIRST_OF_ALL = -(2**63)  # a null doc_id comes first
 _ODD = np.random.default_rng(2).integers(1, 2**62, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -163,25 +163,49 @@ def _unsqueezed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.set_column(part.schema.get_field_index("text"), "text", texts)
 
 
+def _joined(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans in order of owner and start, those that overlap made one."""
+    if not len(owner):
+        return owner, start, end
+    opens = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (start[1:] > end[:-1])))
+    return owner[opens], start[opens], end[np.append(opens[1:], len(owner)) - 1]
+
+
+def _first_of_each(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal texts the one of the smallest document; and the texts of later documents that equal it."""
+    first: dict[bytes, int] = {}
+    again = [i for i in np.argsort(docs, kind="stable").tolist() if docs[first.setdefault(texts[i], i)] < docs[i]]
+    return np.array(sorted(first.values()), np.int64), np.array(sorted(again), np.int64)
+
+
 def _repeats_in_shard(blobs: pd.DataFrame, length: int) -> pd.DataFrame:
     """Spans of documents (row, starts, ends) whose strings an earlier document of the shard holds, and those known before."""
     settled, blobs = blobs[blobs["text"].isna()], blobs[blobs["text"].notna()]
     known = list(zip(settled["row"], settled["starts"], settled["ends"]))
     if blobs.empty:
         return pd.DataFrame(known, columns=["row", "starts", "ends"])
-    data = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, blobs["text"])), np.uint8)
     doc, row = (np.frombuffer(b"".join(blobs[c]), np.int64) for c in ("docs", "rows"))
     place, size = (np.frombuffer(b"".join(blobs[c]), "<u4").astype(np.int64) for c in ("places", "sizes"))
-    begins = np.cumsum(size) - size
-    owner = np.repeat(np.arange(len(size)), size)
+    joined = b"".join(map(zstandard.ZstdDecompressor().decompress, blobs["text"]))
+    ends = np.cumsum(size)
+    texts = [joined[a:b] for a, b in zip(ends - size, ends)]
+    first, again = _first_of_each(texts, doc)
+    found = [(again, place[again], (place + size)[again])]
+
+    data = np.frombuffer(b"".join([texts[i] for i in first]), np.uint8)
+    begins = np.cumsum(size[first]) - size[first]
+    owner = np.repeat(np.arange(len(first)), size[first])
     order = suffix_array(data, length)
-    order = order[order + length <= (begins + size)[owner[order]]]
+    order = order[order + length <= (begins + size[first])[owner[order]]]
     starts = np.flatnonzero(np.append(True, ~common_prefix_reaches(data, order, length)))
-    docs = doc[owner[order]]
+    docs = doc[first][owner[order]]
     group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
-    again = np.sort(order[docs > np.minimum.reduceat(docs, starts)[group]])
-    at = place[owner[again]] + again - begins[owner[again]]
-    return pd.DataFrame(known + list(_blobs(row[owner[again]], [at, at + length])), columns=["row", "starts", "ends"])
+    repeats = np.sort(order[docs > np.minimum.reduceat(docs, starts)[group]])
+    held, start, end = _joined(owner[repeats], repeats, repeats + length)
+    move = place[first][held] - begins[held]
+    found.append((first[held], start + move, end + move))
+    at, start, end = (np.concatenate(c) for c in zip(*found))
+    return pd.DataFrame(known + list(_blobs(row[at], [start, end])), columns=["row", "starts", "ends"])
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,17 +240,13 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                 held = [np.frombuffer(b"".join(shared[i]), "<u4") for i in part]
                 known = np.concatenate([h + (np.uint64(k) << np.uint64(32)) for k, h in enumerate(held)])
                 chosen = np.flatnonzero(np.isin(_tags(t.anchor) + (t.owner.astype(np.uint64) << np.uint64(32)), known))
-                first: dict[bytes, int] = {}
-                again = []
-                for i in chosen[np.argsort(t.doc[t.owner[chosen]], kind="stable")].tolist():
-                    stretch = t.data[t.start[i]:t.end[i]].tobytes()
-                    if t.doc[t.owner[first.setdefault(stretch, i)]] < t.doc[t.owner[i]]:
-                        again.append(i)
-                sent = np.array(sorted(first.values()), np.int64)
-                again = np.array(again, np.int64)
+                # Copies inside the batch are settled here.
+                first, later = _first_of_each([t.data[t.start[i]:t.end[i]].tobytes() for i in chosen], t.doc[t.owner[chosen]])
+                sent, again = chosen[first], chosen[later]
                 local = t.start - t.begins[t.owner]
                 size = t.end - t.start
-                rows = [(r % shards, r, s, e, *[None] * 5) for r, s, e in _blobs(t.row[t.owner[again]], [local[again], (local + size)[again]])]
+                held, start, end = _joined(t.owner[again], local[again], (local + size)[again])
+                rows = [(r % shards, r, s, e, *[None] * 5) for r, s, e in _blobs(t.row[held], [start, end])]
                 shard = (t.anchor[sent] % np.uint64(shards)).astype(np.int64)
                 for at in np.split(np.argsort(shard, kind="stable"), np.flatnonzero(np.diff(np.sort(shard))) + 1) if len(sent) else []:
                     i = sent[at]
