@@ -94,7 +94,7 @@ def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
 
 ANCHOR_TYPES = {"shard": pa.int64(), "settled": pa.bool_(), "tags": pa.binary(), "rows": pa.binary()}
 SPAN_TYPES = {"shard": pa.int64(), "row": pa.int64(), "starts": pa.binary(), "ends": pa.binary(), "docs": pa.binary(),
-              "rows": pa.binary(), "places": pa.binary(), "sizes": pa.binary(), "text": pa.binary()}
+              "rows": pa.binary(), "tags": pa.binary(), "places": pa.binary(), "sizes": pa.binary(), "text": pa.binary()}
 SQL_TYPES = {pa.int64(): "long", pa.bool_(): "boolean", pa.binary(): "binary"}
 
 
@@ -192,15 +192,19 @@ def _repeats_in_shard(blobs: pd.DataFrame, length: int) -> pd.DataFrame:
     first, again = _first_of_each(texts, doc)
     found = [(again, place[again], (place + size)[again])]
 
+    # A text that is the only one of its anchor has no string in common with the others.
+    tag = np.frombuffer(b"".join(blobs["tags"]), "<u4")[first]
+    _, group, holders = np.unique(tag, return_inverse=True, return_counts=True)
+    first = first[holders[group] > 1]
     data = np.frombuffer(b"".join([texts[i] for i in first]), np.uint8)
     begins = np.cumsum(size[first]) - size[first]
     owner = np.repeat(np.arange(len(first)), size[first])
     order = suffix_array(data, length)
     order = order[order + length <= (begins + size[first])[owner[order]]]
-    starts = np.flatnonzero(np.append(True, ~common_prefix_reaches(data, order, length)))
+    starts = np.flatnonzero(np.append(True, ~common_prefix_reaches(data, order, length))[:len(order)])
     docs = doc[first][owner[order]]
     group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
-    repeats = np.sort(order[docs > np.minimum.reduceat(docs, starts)[group]])
+    repeats = np.sort(order[docs > np.minimum.reduceat(docs, starts)[group]]) if len(order) else order
     held, start, end = _joined(owner[repeats], repeats, repeats + length)
     move = place[first][held] - begins[held]
     found.append((first[held], start + move, end + move))
@@ -246,11 +250,11 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
                 local = t.start - t.begins[t.owner]
                 size = t.end - t.start
                 held, start, end = _joined(t.owner[again], local[again], (local + size)[again])
-                rows = [(r % shards, r, s, e, *[None] * 5) for r, s, e in _blobs(t.row[held], [start, end])]
+                rows = [(r % shards, r, s, e, *[None] * 6) for r, s, e in _blobs(t.row[held], [start, end])]
                 shard = (t.anchor[sent] % np.uint64(shards)).astype(np.int64)
                 for at in np.split(np.argsort(shard, kind="stable"), np.flatnonzero(np.diff(np.sort(shard))) + 1) if len(sent) else []:
                     i = sent[at]
-                    rows.append((int(shard[at[0]]), 0, None, None, t.doc[t.owner[i]].tobytes(), t.row[t.owner[i]].tobytes(), local[i].astype("<u4").tobytes(),
+                    rows.append((int(shard[at[0]]), 0, None, None, t.doc[t.owner[i]].tobytes(), t.row[t.owner[i]].tobytes(), _tags(t.anchor[i]).tobytes(), local[i].astype("<u4").tobytes(),
                                  size[i].astype("<u4").tobytes(), packer.compress(b"".join(t.data[a:b].tobytes() for a, b in zip(t.start[i], t.end[i])))))
                 yield _batch(rows, SPAN_TYPES)
 
