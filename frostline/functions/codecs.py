@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from frostline.functions.json_fields import JSON_OPTIONS
 
+_ARRAY_OPTIONS = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+
 # Standard base64 (RFC 4648 alphabet) with correct '=' padding and no white space.
 _STRICT_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
@@ -18,17 +20,33 @@ def utf8_text(payload: Column) -> Column:
 
 
 def parse_object(text: Column, ddl: str) -> Column:
-    """Parse text as one JSON object into a struct of ``ddl`` plus ``_corrupt_record``.
+    """Parse text as exactly one JSON object into a struct of ``ddl``.
 
-    Use :func:`is_json_object` on the result to tell objects from anything
-    else (arrays, scalars, broken or empty text).
+    Null for anything else: arrays, scalars, broken or empty text, and text
+    that goes on after the object.  The JSON reader itself stops at the end
+    of the first value, so the text is read as the first element of an array
+    that ends with a marker; only one complete value leaves the marker second.
     """
-    return F.from_json(text, f"{ddl}, _corrupt_record STRING", JSON_OPTIONS)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), f"array<struct<{_struct_fields(ddl)}, _end: INT>>", _ARRAY_OPTIONS)
+    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & F.get(x, F.lit(1))["_end"].eqNullSafe(1) & F.get(x, F.lit(0))["_end"].isNull())
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when :func:`parse_object` read a JSON object."""
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return parsed.isNotNull()
+
+
+def parse_array(text: Column) -> Column:
+    """Parse text as exactly one JSON array of VARIANT elements; null for anything else."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", _ARRAY_OPTIONS)
+    whole = F.filter(F.array(items), lambda x: F.size(x) == 2)
+    return F.try_variant_get(F.get(F.get(whole, F.lit(0)), F.lit(0)), "$", "array<variant>")
+
+
+def _struct_fields(ddl: str) -> str:
+    """``a INT, b STRING`` as the fields of a struct type."""
+    return ", ".join(": ".join(field.split(None, 1)) for field in ddl.split(","))
 
 
 def strict_base64_decode(data: Column) -> Column:

@@ -57,11 +57,13 @@ def as_integer_id(v: Column, t: Column | None = None) -> Column:
     trimmed of white space, is a decimal integer; null for anything else."""
     t = variant_type(v) if t is None else t
     text = F.try_variant_get(v, "$", "string")
+    number = F.try_variant_get(v, "$", "double")  # for the written forms with an exponent, such as 1e7
+    number = F.when(F.abs(number) < 2.0**63, number)
     return (
         F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
         .when(t == "STRING", F.regexp_extract(text, _INTEGER_TEXT, 1).try_cast("bigint"))
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"),
-              F.regexp_extract(text, _INTEGRAL_NUMBER, 1).try_cast("bigint"))
+              F.coalesce(F.regexp_extract(text, _INTEGRAL_NUMBER, 1).try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint"))))
     )
 
 

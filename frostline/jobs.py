@@ -20,7 +20,7 @@ from frostline.functions.codecs import json_object_text
 from frostline.functions.timetext import render_instant_utc, utc_date
 from frostline.operators import alerts, approx, excursions, limits_audit, quality, route_metrics
 from frostline.operators.classify import attach_limits, judge
-from frostline.operators.history import (HISTORY_COLUMNS, conform, encode_history, history_rows,
+from frostline.operators.history import (HISTORY_COLUMNS, bare_temperature, conform, encode_history, history_rows,
                                          stamp_processing_time)
 from frostline.operators.readings import assemble, attach_catalog, locate_measurements
 from frostline.plans.asof_limits import judge_as_of
@@ -198,8 +198,8 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the assembled rows; the published batch is under the work folder.
     """
     rows = assemble_readings(spark, data_dir)
-    values = rows.select(json_object_text(*["Rfid_id", "Product_id", "Name", "Measurement_time",
-                                            "Temp_now", "Trip_time", "Location"]).alias("value"))
+    values = rows.select(bare_temperature(json_object_text(*["Rfid_id", "Product_id", "Name", "Measurement_time",
+                                                             "Temp_now", "Trip_time", "Location"])).alias("value"))
     topic.publish_batch(spark, values, fresh_dir(spark, "input-topic"), "publish-0")
     return rows
 

@@ -59,8 +59,12 @@ def encode_history(history: DataFrame) -> DataFrame:
     text = json_object_text(
         "Rfid_id", "Product_id", "Name", "Measurement_time", "Temp_now", "Trip_time", "Location",
         F.col("Processing_time").alias("processing_time"), F.col("Status").alias("status"))
-    unquoted = F.regexp_replace(text, r'"Temp_now":"(NaN|Infinity|-Infinity)"', '"Temp_now":$1')
-    return history.select(unquoted.alias("value"))
+    return history.select(bare_temperature(text).alias("value"))
+
+
+def bare_temperature(text: Column) -> Column:
+    """JSON text with a non-finite ``Temp_now`` as a bare token instead of a string."""
+    return F.regexp_replace(text, r'"Temp_now":"(NaN|Infinity|-Infinity)"', '"Temp_now":$1')
 
 
 def conform(df: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.json_fields import JSON_OPTIONS, as_finite_decimal, variant_type
+from frostline.functions.codecs import parse_array
+from frostline.functions.json_fields import as_finite_decimal, variant_type
 
 LIMITS_COLUMNS = ["snapshot_id", "fetched_at", "Product_id", "min_temp", "max_temp", "limits_valid"]
 
-_ARRAY_OPTIONS = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
-
 
 def parse_snapshot_bodies(snapshots: DataFrame) -> DataFrame:
     """Add ``entries`` (the array, as VARIANT elements) and ``body_valid``.
@@ -24,11 +23,7 @@ def parse_snapshot_bodies(snapshots: DataFrame) -> DataFrame:
     ``entries`` is null when the body is not a JSON array (an error page, an
     empty or a truncated body).
     """
-    parsed = F.from_json(F.col("body"), "array<variant>", _ARRAY_OPTIONS)
-    # from_json is lenient with trailing text; require the body to end the array.
-    well_formed = F.col("body").rlike(r"^\s*\[[\s\S]*\]\s*$")
-    entries = F.when(well_formed, parsed)
-    return (snapshots.withColumn("entries", entries)
+    return (snapshots.withColumn("entries", parse_array(F.col("body")))
             .withColumn("body_valid", F.col("entries").isNotNull()))
 
 

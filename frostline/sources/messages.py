@@ -67,6 +67,4 @@ def stream_envelopes(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
     """Messages published by :mod:`frostline.sinks.topic`: one ``value`` per message."""
-    return (spark.read.format("text").option("recursiveFileLookup", "true")
-            .option("wholetext", "false").load(path)
-            .select(F.encode(F.col("value"), "UTF-8").alias("value")))
+    return spark.read.schema("value BINARY").option("recursiveFileLookup", "true").parquet(path)

@@ -13,12 +13,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.json_fields import JSON_OPTIONS, variant_type
+from frostline.functions.codecs import parse_array
+from frostline.functions.json_fields import variant_type
 
 ROUTE_COLUMNS = ["file_name", "pos", "coordinate"]
 
-_ARRAY_OPTIONS = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
-
 
 def route_bodies_from_folder(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, body`` for every route file under ``path`` (one whole text per file).
@@ -34,8 +33,7 @@ def route_bodies_from_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _checked(route_files: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("body"), "array<variant>", _ARRAY_OPTIONS)
-    arr = F.when(F.col("body").rlike(r"^\s*\[[\s\S]*\]\s*$"), parsed)
+    arr = parse_array(F.col("body"))
     all_strings = F.forall(arr, lambda e: variant_type(e) == "STRING")
     reason = (F.when(arr.isNull(), F.lit("not_an_array"))
               .when(~all_strings, F.lit("non_string_waypoint")))

@@ -15,7 +15,7 @@ windows, so windows align to the hour in UTC, and reported back zone-less.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.timetext import instant_to_utc_ntz
@@ -102,17 +102,23 @@ def run_route_alert_rate(spark: SparkSession, messages: DataFrame, limits: DataF
     return latest_per_key(log, ["window_start", "route_file"])
 
 
-SESSION_GAP = "5 minutes"
+# Alerts exactly five minutes apart are two sessions; session windows join those up to the gap.
+SESSION_GAP_MICROS = 5 * 60 * 1_000_000
 
 
-def alert_sessions(accepted: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Per tag, Warning readings less than ``gap`` apart form one session."""
+def session_end(end: Column) -> Column:
+    """The last alert plus the whole gap, as a zone-less time."""
+    return instant_to_utc_ntz(F.timestamp_micros(F.unix_micros(end) + 1))
+
+
+def alert_sessions(accepted: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Per tag, Warning readings less than ``gap_micros`` apart form one session."""
     warn = accepted.where((F.col("status") == "Warning") & F.col("Rfid_id").isNotNull())
     return (warn
-            .groupBy("Rfid_id", F.session_window("event_ts", gap).alias("s"))
+            .groupBy("Rfid_id", F.session_window("event_ts", f"{gap_micros - 1} microseconds").alias("s"))
             .agg(F.count("*").alias("alerts"))
             .select("Rfid_id", instant_to_utc_ntz(F.col("s.start")).alias("session_start"),
-                    instant_to_utc_ntz(F.col("s.end")).alias("session_end"), "alerts"))
+                    session_end(F.col("s.end")).alias("session_end"), "alerts"))
 
 
 def _open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -132,7 +138,7 @@ def _open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     return state.select(
         F.col("value.Rfid_id").alias("Rfid_id"),
         instant_to_utc_ntz(F.col(f"value.`{window_field}`.start")).alias("session_start"),
-        instant_to_utc_ntz(F.col(f"value.`{window_field}`.end")).alias("session_end"),
+        session_end(F.col(f"value.`{window_field}`.end")).alias("session_end"),
         F.col(f"value.`{count_field}`").alias("alerts"))
 
 

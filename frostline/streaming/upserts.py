@@ -112,7 +112,9 @@ def merge_tag_state(spark: SparkSession, accepted_batch: DataFrame, table: str,
     jvm = spark.sparkContext._jvm
     src = jvm.org.apache.hadoop.fs.Path(staging)
     fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)))
+    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
+        raise RuntimeError(f"could not put version {version} of {table} in place")
+    return True
 
 
 def read_tag_state(spark: SparkSession, table: str) -> DataFrame:
