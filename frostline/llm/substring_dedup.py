@@ -154,11 +154,11 @@ def _squeezed(texts: DataFrame) -> DataFrame:
 
 
 def _unsqueezed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches with their texts, about a hundred megabytes at most at a time."""
+    """The batches with their texts, a few thousand documents at a time."""
     unpacker = zstandard.ZstdDecompressor()
     for batch in batches:
-        for at in range(0, batch.num_rows, 2048):
-            part = batch.slice(at, 2048)
+        for at in range(0, batch.num_rows, 8192):
+            part = batch.slice(at, 8192)
             texts = pa.array([unpacker.decompress(t) for t in part["text"].to_pylist()], pa.binary())
             yield part.set_column(part.schema.get_field_index("text"), "text", texts)
 
@@ -172,10 +172,12 @@ def _joined(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.n
 
 
 def _first_of_each(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal texts the one of the smallest document; and the texts of later documents that equal it."""
+    """Of equal texts those of the smallest document, at all their places; and those of later documents."""
     first: dict[bytes, int] = {}
-    again = [i for i in np.argsort(docs, kind="stable").tolist() if docs[first.setdefault(texts[i], i)] < docs[i]]
-    return np.array(sorted(first.values()), np.int64), np.array(sorted(again), np.int64)
+    least = np.zeros(len(docs), np.int64)
+    for i in np.argsort(docs, kind="stable").tolist():
+        least[i] = docs[first.setdefault(texts[i], i)]
+    return np.flatnonzero(docs == least), np.flatnonzero(docs > least)
 
 
 def _repeats_in_shard(blobs: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -240,23 +242,26 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in _unsqueezed(batches):
             shared = batch["shared"].to_pylist()
+            pieces, columns = [], []
             for t, part in _by_batch([batch], length):
                 held = [np.frombuffer(b"".join(shared[i]), "<u4") for i in part]
                 known = np.concatenate([h + (np.uint64(k) << np.uint64(32)) for k, h in enumerate(held)])
                 chosen = np.flatnonzero(np.isin(_tags(t.anchor) + (t.owner.astype(np.uint64) << np.uint64(32)), known))
-                # Copies inside the batch are settled here.
-                first, later = _first_of_each([t.data[t.start[i]:t.end[i]].tobytes() for i in chosen], t.doc[t.owner[chosen]])
-                sent, again = chosen[first], chosen[later]
-                local = t.start - t.begins[t.owner]
-                size = t.end - t.start
-                held, start, end = _joined(t.owner[again], local[again], (local + size)[again])
-                rows = [(r % shards, r, s, e, *[None] * 6) for r, s, e in _blobs(t.row[held], [start, end])]
-                shard = (t.anchor[sent] % np.uint64(shards)).astype(np.int64)
-                for at in np.split(np.argsort(shard, kind="stable"), np.flatnonzero(np.diff(np.sort(shard))) + 1) if len(sent) else []:
-                    i = sent[at]
-                    rows.append((int(shard[at[0]]), 0, None, None, t.doc[t.owner[i]].tobytes(), t.row[t.owner[i]].tobytes(), _tags(t.anchor[i]).tobytes(), local[i].astype("<u4").tobytes(),
-                                 size[i].astype("<u4").tobytes(), packer.compress(b"".join(t.data[a:b].tobytes() for a, b in zip(t.start[i], t.end[i])))))
-                yield _batch(rows, SPAN_TYPES)
+                owner, start, end = t.owner[chosen], t.start[chosen], t.end[chosen]
+                pieces += [t.data[a:b].tobytes() for a, b in zip(start, end)]
+                shard = (t.anchor[chosen] % np.uint64(shards)).astype(np.int64)
+                columns.append((t.doc[owner], t.row[owner], _tags(t.anchor[chosen]), start - t.begins[owner], end - start, shard))
+            doc, row, tag, place, size, shard = (np.concatenate(c) for c in zip(*columns))
+            # Copies inside the batch are settled here.
+            sent, again = _first_of_each(pieces, doc)
+            again = again[np.lexsort((place[again], row[again]))]
+            held, start, end = _joined(row[again], place[again], (place + size)[again])
+            rows = [(r % shards, r, s, e, *[None] * 6) for r, s, e in _blobs(held, [start, end])]
+            sent = sent[np.argsort(shard[sent], kind="stable")]
+            for i in np.split(sent, np.flatnonzero(np.diff(shard[sent])) + 1) if len(sent) else []:
+                rows.append((int(shard[i[0]]), 0, None, None, doc[i].tobytes(), row[i].tobytes(), tag[i].tobytes(), place[i].astype("<u4").tobytes(),
+                             size[i].astype("<u4").tobytes(), packer.compress(b"".join([pieces[k] for k in i]))))
+            yield _batch(rows, SPAN_TYPES)
 
     shared = _shared_anchors(texts, length, shards).groupBy("row").agg(F.collect_list("tags").alias("shared"))
     found = _squeezed(texts).join(shared, "row").mapInArrow(stretches, _schema(SPAN_TYPES))
