@@ -21,7 +21,7 @@ from frostline.session import materialize
 GOLDEN = (math.sqrt(5) - 1) / 2
 LOW_BITS = 1 << 20  # slot numbers are split here, so that the points keep their precision
 SLOTS_PER_PIECE = 1 << 16
-WORDS_PER_PIECE = 1 << 22
+WORDS_PER_PIECE = 1 << 18
 
 
 class Mix(NamedTuple):
