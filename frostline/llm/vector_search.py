@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from frostline.session import materialize
 
 BLOCK_ROWS = 128
-GROUP_ROWS = 1 << 16  # rows searched by one task
+GROUP_ROWS = 1 << 14  # rows searched by one task
 QUERIES_PER_TASK = 2048
 FOUND_SCHEMA = "query_row long, query_id long, vec_id long, score long"
 
