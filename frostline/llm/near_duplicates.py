@@ -243,13 +243,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         pairs.join(closest, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
         .where("coalesce(root_a, a) <> coalesce(root_b, b)")
     )
-    more = materialize(_confirmed(open_, sets, percent), "confirmed")
+    rest = open_.select("a", "b").unionByName(_left_over_pairs(pairs, groups, sets, percent)).distinct()
+    more = materialize(_confirmed(rest, sets, percent), "confirmed")
     if not more.isEmpty():
-        links = links.unionByName(more)
-        groups = materialize(connected_groups(links), "groups")
-    rest = materialize(_confirmed(_left_over_pairs(pairs, groups, sets, percent), sets, percent), "confirmed")
-    if not rest.isEmpty():
-        groups = materialize(connected_groups(links.unionByName(rest)), "groups")
+        # The groups so far are links of each node to its root, which leaves few steps to go.
+        groups = materialize(connected_groups(groups.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(more)), "groups")
 
     members = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.sum("copies").alias("size")).where("size > 1")
