@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.shingles import shingle_sets
@@ -140,32 +140,39 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets.mapInArrow(compare, "a binary, b binary")
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
+def _per_node(rows: DataFrame, n_nodes: int) -> DataFrame:
+    """``rows``, at most one for each of ``n_nodes``, sent to every task if they are few enough."""
+    return F.broadcast(rows) if n_nodes <= MAX_BROADCAST_NODES else rows
+
+
+def connected_groups(links: DataFrame, n_nodes: int) -> DataFrame:
     """The smallest node that each linked node reaches: node, ``root``.
 
-    Alternates two steps until nothing changes: each node's larger neighbours,
-    then its smaller ones, are linked to its smallest neighbour.  The number
-    of rounds grows with the logarithm of the longest path.
+    ``n_nodes`` is a bound on the number of linked nodes.  Alternates two steps
+    until nothing changes: each node's larger neighbours, then its smaller
+    ones, are linked to its smallest neighbour.  The number of rounds grows
+    with the logarithm of the longest path.
     """
-    links = materialize(links.distinct(), "links")
-    before = None
+
+    def stored(links: DataFrame) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        rows = links.distinct().observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")).alias("hash"))
+        return materialize(rows, "links"), seen.get
+
+    links, before = stored(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.join(least, "a").where("b > a").select(F.col("least").alias("a"), "b")
-        down = large.where("a < b").distinct()
-        least = down.groupBy("b").agg(F.min("a").alias("least"))
-        joined = down.join(least, "b")
-        links = materialize(
-            joined.select(F.col("least").alias("a"), "b").unionByName(joined.select(F.col("least").alias("a"), F.col("a").alias("b")))
-            .where("a < b").distinct(), "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        down = both.where("b > a").join(_per_node(least, n_nodes), "a").select(F.col("least").alias("a"), "b")
+        joined = down.join(_per_node(down.groupBy("b").agg(F.min("a").alias("least")), n_nodes), "b")
+        links, state = stored(
+            joined.select(F.col("least").alias("a"), "b").unionByName(joined.select(F.col("least").alias("a"), F.col("a").alias("b"))).where("a < b"))
         if state == before:
             return links.groupBy("b").agg(F.min("a").alias("root")).withColumnRenamed("b", "node")
         before = state
 
 
-def _left_over_pairs(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _left_over_pairs(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, n_nodes: int) -> DataFrame:
     """Every further pair that can be a link in regions with more rows than a node has neighbours.
 
     Only there can the forest have missed one.  A node that is linked to
@@ -175,11 +182,11 @@ def _left_over_pairs(pairs: DataFrame, groups: DataFrame, sets: DataFrame, perce
     """
     partners = pairs.select(F.col("a").alias("node"), F.col("b").alias("partner")).union(pairs.select("b", "a"))
     crowded = partners.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") >= NEIGHBOURS).select("node")
-    rooted = crowded.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = materialize(rooted.join(rooted.groupBy("root").agg(F.count("*").alias("size")), "root"), "crowded")
-    other = rooted.select(F.col("node").alias("partner"), F.struct("size", "root").alias("other"))
+    rooted = materialize(crowded.join(_per_node(groups, n_nodes), "node", "left").withColumn("root", F.coalesce("root", "node")), "crowded")
+    sized = rooted.join(_per_node(rooted.groupBy("root").agg(F.count("*").alias("size")), n_nodes), "root")
+    other = sized.select(F.col("node").alias("partner"), F.struct("size", "root").alias("other"))
     smaller = (
-        partners.join(rooted, "node").join(other, "partner")
+        partners.join(_per_node(sized, n_nodes), "node").join(_per_node(other, n_nodes), "partner")
         .where(F.struct("size", "root") < F.col("other")).where(F.col("root") != F.col("other")["root"]).select("node").distinct()
     )
 
@@ -192,10 +199,10 @@ def _left_over_pairs(pairs: DataFrame, groups: DataFrame, sets: DataFrame, perce
     smaller = materialize(smaller, "smaller")
     if smaller.isEmpty():
         return pairs.select("a", "b").limit(0)
-    held = materialize(sets.join(rooted, "node").select("node", "root", "shingles").mapInArrow(each, "node binary, root binary, shingle long"), "held")
+    held = materialize(sets.join(_per_node(rooted, n_nodes), "node").select("node", "root", "shingles").mapInArrow(each, "node binary, root binary, shingle long"), "held")
     rarest = Window.partitionBy("node").orderBy("holders", "shingle")
     asked = (
-        held.join(smaller, "node").join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+        held.join(_per_node(smaller, n_nodes), "node").join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
         .withColumn("place", F.row_number().over(rarest)).withColumn("total", F.count("*").over(Window.partitionBy("node")))
         .where((F.col("place") <= F.col("total") - F.ceil(F.col("total") * percent / 100) + 1) & (F.col("holders") > 1))
         .select("shingle", F.col("node").alias("x"), F.col("root").alias("root_x"))
@@ -216,40 +223,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
     nodes = materialize(nodes, "nodes")
-    pairs = materialize(candidate_pairs(nodes.select("node", "signature")), "pairs")
+    ends = candidate_pairs(nodes.select("node", "signature")).withColumn("end", F.explode(F.array("a", "b")))
+    by_depth = Window.partitionBy("end").orderBy(F.desc("depth"), "a", "b")
+    ranked = ends.withColumn("rank", F.row_number().over(by_depth))
+    pairs = materialize(ranked.groupBy("a", "b").agg((F.min("rank") <= CLOSEST).alias("closest")), "pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
     involved = materialize(involved.select(F.col("doc_id").alias("_doc"), "node"), "involved")
+    n_nodes = involved.count()
 
     def as_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(n, s.tobytes()) for n, s in zip(batch["node"].to_pylist(), shingle_sets(batch["text"].to_pylist(), shingle_words)) if node_of(s) == n]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1)], ["node", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(sized_broadcast(involved, MAX_BROADCAST_NODES), F.col("doc_id").eqNullSafe(F.col("_doc")))
+    texts = docs.select("doc_id", "text").join(_per_node(involved, n_nodes), F.col("doc_id").eqNullSafe(F.col("_doc")))
     sets = materialize(texts.select("node", "text").mapInArrow(as_sets, "node binary, shingles binary").dropDuplicates(["node"]), "sets")
 
-    ends = pairs.select("a", "b", "depth", F.explode(F.array("a", "b")).alias("end"))
-    by_depth = Window.partitionBy("end").orderBy(F.desc("depth"), "a", "b")
-    closest = ends.withColumn("rank", F.row_number().over(by_depth)).where(F.col("rank") <= CLOSEST).select("a", "b").distinct()
-    closest = materialize(closest, "closest")
-    links = materialize(_confirmed(closest, sets, percent), "confirmed")
-    groups = materialize(connected_groups(links), "groups")
+    links = materialize(_confirmed(pairs.where("closest"), sets, percent), "confirmed")
+    groups = materialize(connected_groups(links, n_nodes), "groups")
 
     def root(side: str) -> DataFrame:
-        return groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+        return _per_node(groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), n_nodes)
 
     open_ = (
-        pairs.join(closest, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
+        pairs.where("NOT closest").join(root("a"), "a", "left").join(root("b"), "b", "left")
         .where("coalesce(root_a, a) <> coalesce(root_b, b)")
     )
-    rest = open_.select("a", "b").unionByName(_left_over_pairs(pairs, groups, sets, percent)).distinct()
+    rest = open_.select("a", "b").unionByName(_left_over_pairs(pairs, groups, sets, percent, n_nodes)).distinct()
     more = materialize(_confirmed(rest, sets, percent), "confirmed")
     if not more.isEmpty():
         # The groups so far are links of each node to its root, which leaves few steps to go.
-        groups = materialize(connected_groups(groups.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(more)), "groups")
+        groups = materialize(connected_groups(groups.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(more), n_nodes), "groups")
 
-    members = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = nodes.select("node", "doc_id", "copies").join(_per_node(groups, n_nodes), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.sum("copies").alias("size")).where("size > 1")
     found = members.join(smallest, "root").select("node", "component_id")
     return (
