@@ -177,8 +177,8 @@ def _left_over_pairs(pairs: DataFrame, groups: DataFrame, sets: DataFrame, perce
 
     Only there can the forest have missed one.  A node that is linked to
     fewer others than some neighbour of it is compared with all nodes that
-    hold one of its rarest shingles: two sets as similar as asked for share
-    at least one of the ``(100 - percent)`` % rarest plus one.
+    share one of the rarest shingles: of two sets as similar as asked for,
+    the ``(100 - percent)`` % rarest plus one have a shingle in common.
     """
     partners = pairs.select(F.col("a").alias("node"), F.col("b").alias("partner")).union(pairs.select("b", "a"))
     crowded = partners.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") >= NEIGHBOURS).select("node")
@@ -194,20 +194,23 @@ def _left_over_pairs(pairs: DataFrame, groups: DataFrame, sets: DataFrame, perce
         for batch in batches:
             for node, root, shingles in zip(*(batch[c].to_pylist() for c in ("node", "root", "shingles"))):
                 values = np.frombuffer(shingles, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([v] * len(values), pa.binary()) for v in (node, root)] + [pa.array(values)], ["node", "root", "shingle"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array([v] * len(values), pa.binary()) for v in (node, root)), pa.array([len(values)] * len(values), pa.int64()), pa.array(values)],
+                    ["node", "root", "size", "shingle"])
 
     smaller = materialize(smaller, "smaller")
     if smaller.isEmpty():
         return pairs.select("a", "b").limit(0)
-    held = materialize(sets.join(_per_node(rooted, n_nodes), "node").select("node", "root", "shingles").mapInArrow(each, "node binary, root binary, shingle long"), "held")
+    held = sets.join(_per_node(rooted, n_nodes), "node").select("node", "root", "shingles").mapInArrow(each, "node binary, root binary, size long, shingle long")
+    held = materialize(held, "held")
     rarest = Window.partitionBy("node").orderBy("holders", "shingle")
-    asked = (
-        held.join(_per_node(smaller, n_nodes), "node").join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
-        .withColumn("place", F.row_number().over(rarest)).withColumn("total", F.count("*").over(Window.partitionBy("node")))
-        .where((F.col("place") <= F.col("total") - F.ceil(F.col("total") * percent / 100) + 1) & (F.col("holders") > 1))
-        .select("shingle", F.col("node").alias("x"), F.col("root").alias("root_x"))
-    )
-    return held.join(asked, "shingle").where("root <> root_x").select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
+    rare = materialize(
+        held.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle").withColumn("place", F.row_number().over(rarest))
+        .where((F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1) & (F.col("holders") > 1)).withColumn("rest", F.col("size") - F.col("place")).drop("holders", "place"), "rare")
+    asked = rare.join(_per_node(smaller, n_nodes), "node").select("shingle", F.col("node").alias("x"), *(F.col(c).alias(f"{c}_x") for c in ("root", "size", "rest")))
+    # What follows the first shared shingle in both orders must be enough for the similarity.
+    enough = (100 + percent) * (1 + F.least("rest", "rest_x")) >= percent * (F.col("size") + F.col("size_x"))
+    return rare.join(asked, "shingle").where((F.col("root") != F.col("root_x")) & enough).select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -240,21 +243,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = docs.select("doc_id", "text").join(_per_node(involved, n_nodes), F.col("doc_id").eqNullSafe(F.col("_doc")))
     sets = materialize(texts.select("node", "text").mapInArrow(as_sets, "node binary, shingles binary").dropDuplicates(["node"]), "sets")
 
-    links = materialize(_confirmed(pairs.where("closest"), sets, percent), "confirmed")
-    groups = materialize(connected_groups(links, n_nodes), "groups")
+    groups = materialize(connected_groups(_confirmed(pairs.where("closest"), sets, percent), n_nodes), "groups")
+
+    def joined(groups: DataFrame, candidates: DataFrame) -> DataFrame:
+        """``groups`` with the links among further candidates; links of each node to its root leave few steps to go."""
+        more = materialize(_confirmed(candidates, sets, percent), "confirmed")
+        if more.isEmpty():
+            return groups
+        return materialize(connected_groups(groups.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(more), n_nodes), "groups")
 
     def root(side: str) -> DataFrame:
         return _per_node(groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), n_nodes)
 
-    open_ = (
-        pairs.where("NOT closest").join(root("a"), "a", "left").join(root("b"), "b", "left")
-        .where("coalesce(root_a, a) <> coalesce(root_b, b)")
-    )
-    rest = open_.select("a", "b").unionByName(_left_over_pairs(pairs, groups, sets, percent, n_nodes)).distinct()
-    more = materialize(_confirmed(rest, sets, percent), "confirmed")
-    if not more.isEmpty():
-        # The groups so far are links of each node to its root, which leaves few steps to go.
-        groups = materialize(connected_groups(groups.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(more), n_nodes), "groups")
+    between = pairs.where("NOT closest").join(root("a"), "a", "left").join(root("b"), "b", "left").where("coalesce(root_a, a) <> coalesce(root_b, b)")
+    groups = joined(groups, between)
+    groups = joined(groups, _left_over_pairs(pairs, groups, sets, percent, n_nodes))
 
     members = nodes.select("node", "doc_id", "copies").join(_per_node(groups, n_nodes), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.sum("copies").alias("size")).where("size > 1")
