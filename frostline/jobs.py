@@ -12,6 +12,8 @@ Stream jobs live in :mod:`frostline.streaming.jobs`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from frostline.operators.readings import assemble, attach_catalog, locate_measur
 from frostline.plans.asof_limits import judge_as_of
 from frostline.plans.monitor import (accepted_readings, judged_messages, load_current_limits, load_messages,
                                      parsed_messages)
-from frostline.session import fresh_dir, read_table, table_path
+from frostline.session import fresh_dir, path_exists, read_table, table_path
 from frostline.sinks import files, history, topic
 from frostline.sources.catalog import read_catalog
 from frostline.sources.messages import read_envelopes, read_messages, read_topic_folder
@@ -80,8 +82,14 @@ def source_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catalog(spark, data_dir)
 
 
-def source_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordered waypoint rows, one route per file."""
+def source_routes(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Ordered waypoint rows, one route per file.
+
+    Files that hold no valid route are appended with their reason to the table
+    at ``rejects_path`` (a fresh one in the work folder by default).
+    """
+    rejects = route_rejects(read_table(spark, data_dir, "route_files"))
+    rejects.write.mode("append").parquet(rejects_path or fresh_dir(spark, "route-rejects"))
     return _routes(spark, data_dir)
 
 
@@ -407,9 +415,14 @@ def backfill_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def replay_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Re-judge messages rejected for missing or bad limits with the newest limits.
 
-    Recovered rows are appended to a history table and marked resolved in the
-    quarantine; the recovered history rows are returned.
+    Recovered rows go to ``<out_dir>/resolved``, which marks their messages as
+    resolved, and are appended from there to ``<out_dir>/history`` (a fresh
+    folder by default).  A later replay into the same folder takes only
+    messages not yet resolved, under a key of its own; it also completes the
+    history rows of a replay that stopped half-way.  Returns all recovered rows.
     """
+    out = out_dir or fresh_dir(spark, "replay")
+    marked = f"{out}/resolved"
     judged = _as_of_judged(spark, data_dir)
     waiting = judged.where(F.col("reject_reason").isin("unknown_product", "bad_limits")).drop(
         "min_temp", "max_temp", "limits_valid", "snapshot_id", "status")
@@ -418,14 +431,13 @@ def replay_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
         "reject_reason",
         F.when(F.col("Temp_now").isNull(), F.lit("bad_temperature")))
     again = judge(waiting, load_current_limits(spark, data_dir))
-    recovered = _history_from_publish_time(again).persist(StorageLevel.MEMORY_AND_DISK)
-    out = out_dir or fresh_dir(spark, "replay")
-    try:
-        history.write_batch(recovered.drop("message_id"), f"{out}/history", "replay")
-        (recovered.select("message_id", F.current_timestamp().alias("resolved_at"))
-         .write.mode("overwrite").parquet(f"{out}/resolved"))
-    finally:
-        recovered.unpersist()
+    recovered = _history_from_publish_time(again)
+    if path_exists(spark, marked):
+        recovered = recovered.join(spark.read.parquet(marked).select("message_id"), "message_id", "left_anti")
+    (recovered.withColumns({"resolved_at": F.current_timestamp(), "batch_key": F.lit(f"replay-{uuid.uuid4().hex[:12]}")})
+     .write.mode("append").parquet(marked))
+    rows = spark.read.parquet(marked).select(*HISTORY_COLUMNS, "batch_key")
+    history.write_batch(rows, f"{out}/history", F.col("batch_key"))
     return history.read_history(spark, f"{out}/history", HISTORY_COLUMNS)
 
 

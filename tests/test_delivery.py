@@ -9,6 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from frostline import jobs
 from frostline.functions.codecs import is_json_object, parse_array, parse_object
 from frostline.operators.excursions import mean_kinetic_temperature
 from frostline.operators.history import bare_temperature
@@ -111,3 +112,30 @@ def test_mean_kinetic_temperature_at_absolute_zero(spark):
 def test_infinite_temperatures_are_numbers_in_messages(spark):
     text = spark.createDataFrame([(math.inf,)], "Temp_now DOUBLE").select(bare_temperature(F.to_json(F.struct("Temp_now")))).first()[0]
     assert text == '{"Temp_now":Infinity}'
+
+
+def test_a_replay_adds_only_what_is_not_resolved(spark, tmp_path):
+    """Product 2 had no usable limits when its messages came; the newest response has them."""
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    snapshots = [(1, dt.datetime(2026, 3, 1), '[{"min_temp": 0, "max_temp": 9}]'),
+                 (2, dt.datetime(2026, 3, 9), '[{"min_temp": 0, "max_temp": 9}, {"min_temp": 0, "max_temp": 9}]')]
+    spark.createDataFrame(snapshots, "snapshot_id BIGINT, fetched_at TIMESTAMP, body STRING").write.parquet(f"{data}/supplier_snapshots.parquet")
+
+    def arrive(ids):
+        body = bytearray(reading(1).replace(b'"Product_id": 1', b'"Product_id": 2'))
+        rows = [(i, dt.datetime(2026, 3, 2), body) for i in ids]
+        spark.createDataFrame(rows, "message_id BIGINT, publish_time TIMESTAMP, payload BINARY").write.mode("append").parquet(f"{data}/tag_messages.parquet")
+
+    arrive([1, 2])
+    assert jobs.replay_quarantine(spark, data, out).count() == 2
+    assert jobs.replay_quarantine(spark, data, out).count() == 2
+    arrive([3])
+    assert jobs.replay_quarantine(spark, data, out).count() == 3
+    assert sorted(r[0] for r in spark.read.parquet(f"{out}/resolved").select("message_id").collect()) == [1, 2, 3]
+
+
+def test_bad_route_files_are_kept_with_their_reason(spark, tmp_path):
+    rows = [("a.json", '["1,2", "3,4"]'), ("b.json", "[1]"), ("c.json", "{}")]
+    spark.createDataFrame(rows, "file_name STRING, body STRING").write.parquet(str(tmp_path / "route_files.parquet"))
+    assert jobs.source_routes(spark, str(tmp_path), str(tmp_path / "rejects")).count() == 2
+    assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "rejects")).collect()} == {("b.json", "non_string_waypoint"), ("c.json", "not_an_array")}
