@@ -80,25 +80,31 @@ def _tag_delta(accepted: DataFrame) -> DataFrame:
         F.count(F.when(F.col("status") == "Warning", 1)).alias("warnings_seen"))
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    """Folder names of the table's versions, ``v=<number>-<batch key>``, oldest first."""
     if not path_exists(spark, table):
-        return None
+        return []
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(table)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("v="))
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("v="))
+
+
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    names = _versions(spark, table)
     return f"{table}/{names[-1]}" if names else None
 
 
-def merge_tag_state(spark: SparkSession, accepted_batch: DataFrame, table: str, version: str) -> bool:
-    """Fold one batch into the tag state as version ``version``; False if already applied."""
-    target = f"{table}/v={version}"
-    if path_exists(spark, target):
+def merge_tag_state(spark: SparkSession, accepted_batch: DataFrame, table: str, batch_key: str) -> bool:
+    """Fold the batch ``batch_key`` into the tag state as its next version; False if already applied."""
+    names = _versions(spark, table)
+    if any(name.partition("-")[2] == batch_key for name in names):
         return False
+    version = f"{len(names):012d}-{batch_key}"
+    target = f"{table}/v={version}"
     delta = _tag_delta(accepted_batch)
-    current = latest_version(spark, table)
-    if current is not None:
-        old = spark.read.parquet(current).select(
+    if names:
+        old = spark.read.parquet(f"{table}/{names[-1]}").select(
             "Rfid_id",
             F.struct("Measurement_time", "publish_time", "message_id", "Product_id", "Temp_now", "Status",
                      "Location").alias("latest"),

@@ -43,7 +43,7 @@ def test_history_upsert_keeps_the_newest_row_per_identity(spark, tmp_path):
     assert table_rows(spark, table) == expected
 
 
-def test_tag_state_applies_each_version_once(spark, tmp_path):
+def test_tag_state_applies_each_batch_once(spark, tmp_path):
     table = str(tmp_path / "state")
     schema = "Rfid_id STRING, Product_id BIGINT, Temp_now DOUBLE, status STRING, Measurement_time TIMESTAMP_NTZ, " \
              "Location STRING, publish_time TIMESTAMP, message_id BIGINT"
@@ -51,12 +51,13 @@ def test_tag_state_applies_each_version_once(spark, tmp_path):
     b1 = spark.createDataFrame([("A", 1, 3.0, "Ok", t, "x", dt.datetime(2026, 3, 1, tzinfo=UTC), 1),
                                 ("A", 1, 9.0, "Warning", t + dt.timedelta(seconds=5), "y",
                                  dt.datetime(2026, 3, 1, tzinfo=UTC), 2)], schema)
-    assert merge_tag_state(spark, b1, table, "000000000000")
-    assert not merge_tag_state(spark, b1, table, "000000000000")
+    assert merge_tag_state(spark, b1, table, "run2-0")
+    assert not merge_tag_state(spark, b1, table, "run2-0")
     # a late reading older than the stored one counts but does not replace it
     b2 = spark.createDataFrame([("A", 1, 1.0, "Ok", t - dt.timedelta(hours=1), "z",
                                  dt.datetime(2026, 3, 2, tzinfo=UTC), 3)], schema)
-    assert merge_tag_state(spark, b2, table, "000000000001")
+    # another run, whose key sorts before the first and whose batches count from 0 again
+    assert merge_tag_state(spark, b2, table, "run1-0")
     (state,) = read_tag_state(spark, table).collect()
     assert (state["Temp_now"], state["Status"], state["readings_seen"], state["warnings_seen"]) == (9.0, "Warning", 3, 1)
     assert read_tag_state(spark, table).where(F.col("Rfid_id") == "A").count() == 1
