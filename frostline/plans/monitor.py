@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from frostline.operators.classify import judge
 from frostline.operators.history import stamp_processing_time
 from frostline.operators.parse import distinct_messages, parse_payloads
-from frostline.session import read_table, with_row_bound
+from frostline.session import read_table, spread, table_path, with_row_bound
 from frostline.sources.limits import current_limits, limits_row_bound
 from frostline.sources.messages import read_messages
-from frostline.session import table_path
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored input topic ``tag_messages`` as ``message_id, publish_time, value``."""
-    return read_messages(spark, table_path(data_dir, "tag_messages"))
+    """The stored input topic ``tag_messages`` as ``message_id, publish_time, value``, spread over all cores for parsing."""
+    return spread(read_messages(spark, table_path(data_dir, "tag_messages")), "message_id")
 
 
 def load_current_limits(spark: SparkSession, data_dir: str) -> DataFrame:

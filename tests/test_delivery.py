@@ -139,3 +139,17 @@ def test_bad_route_files_are_kept_with_their_reason(spark, tmp_path):
     spark.createDataFrame(rows, "file_name STRING, body STRING").write.parquet(str(tmp_path / "route_files.parquet"))
     assert jobs.source_routes(spark, str(tmp_path), str(tmp_path / "rejects")).count() == 2
     assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "rejects")).collect()} == {("b.json", "non_string_waypoint"), ("c.json", "not_an_array")}
+
+
+def test_new_limits_change_the_status_and_rejects_keep_their_payload(spark, tmp_path):
+    snapshots = [(1, dt.datetime(2026, 3, 1), '[{"min_temp": 0, "max_temp": 9}]'), (2, dt.datetime(2026, 3, 9), '[{"min_temp": 0, "max_temp": 50}]')]
+    spark.createDataFrame(snapshots, "snapshot_id BIGINT, fetched_at TIMESTAMP, body STRING").write.parquet(str(tmp_path / "supplier_snapshots.parquet"))
+    bodies = [reading(1), reading(2).replace(b"50.0", b"5.0"), reading(3).replace(b"50.0", b"50.5"), bytearray(b"{oops")]
+    rows = [(i, dt.datetime(2026, 3, 2), body) for i, body in enumerate(bodies)]
+    spark.createDataFrame(rows, "message_id BIGINT, publish_time TIMESTAMP, payload BINARY").write.parquet(str(tmp_path / "tag_messages.parquet"))
+    (changed,) = jobs.reclassify_with_new_limits(spark, str(tmp_path)).collect()
+    assert (changed["message_id"], changed["old_status"], changed["new_status"]) == (0, "Warning", "Ok")
+    (alert,) = jobs.alert_readings(spark, str(tmp_path)).collect()
+    assert (alert["message_id"], alert["Temp_now"], alert["max_temp"]) == (2, 50.5, 50.0)
+    (reject,) = jobs.quarantine_messages(spark, str(tmp_path)).collect()
+    assert (reject["message_id"], reject["reject_reason"]) == (3, "malformed") and b"{oops" in [bytes(v) for v in reject if isinstance(v, (bytes, bytearray))]
