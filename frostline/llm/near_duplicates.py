@@ -173,44 +173,51 @@ def connected_groups(links: DataFrame, n_nodes: int) -> DataFrame:
 
 
 def _left_over_pairs(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, n_nodes: int) -> DataFrame:
-    """Every further pair that can be a link in regions with more rows than a node has neighbours.
-
-    Only there can the forest have missed one.  A node that is linked to
-    fewer others than some neighbour of it is compared with all nodes that
-    share one of the rarest shingles: of two sets as similar as asked for,
-    the ``(100 - percent)`` % rarest plus one have a shingle in common.
+    """Every further pair that can be a link between nodes with more neighbours than the forest compares.
+
+    Only there can the forest have missed one.  In an order that holds both
+    ends of a missed link close, all nodes between them are neighbours in
+    turn, so both groups have a candidate in another group.  All crowded nodes
+    of such groups are compared with those of other groups that share one of
+    the rarest shingles: of two sets as similar as asked for, the
+    ``(100 - percent)`` % rarest plus one have a shingle in common.
     """
     partners = pairs.select(F.col("a").alias("node"), F.col("b").alias("partner")).union(pairs.select("b", "a"))
     crowded = partners.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") >= NEIGHBOURS).select("node")
     rooted = materialize(crowded.join(_per_node(groups, n_nodes), "node", "left").withColumn("root", F.coalesce("root", "node")), "crowded")
-    sized = rooted.join(_per_node(rooted.groupBy("root").agg(F.count("*").alias("size")), n_nodes), "root")
-    other = sized.select(F.col("node").alias("partner"), F.struct("size", "root").alias("other"))
-    smaller = (
-        partners.join(_per_node(sized, n_nodes), "node").join(_per_node(other, n_nodes), "partner")
-        .where(F.struct("size", "root") < F.col("other")).where(F.col("root") != F.col("other")["root"]).select("node").distinct()
+    other = rooted.select(F.col("node").alias("partner"), F.col("root").alias("other"))
+    touching = (
+        partners.join(_per_node(rooted, n_nodes), "node").join(_per_node(other, n_nodes), "partner")
+        .where("root <> other").select("root").distinct()
     )
+    touching = materialize(touching, "touching")
+    if touching.isEmpty():
+        return pairs.select("a", "b").limit(0)
+    searched = rooted.join(_per_node(touching, n_nodes), "root")
+    searched = materialize(searched.join(_per_node(searched.groupBy("root").agg(F.count("*").alias("members")), n_nodes), "root"), "searched")
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, root, shingles in zip(*(batch[c].to_pylist() for c in ("node", "root", "shingles"))):
+            for node, shingles in zip(*(batch[c].to_pylist() for c in ("node", "shingles"))):
                 values = np.frombuffer(shingles, np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array([v] * len(values), pa.binary()) for v in (node, root)), pa.array([len(values)] * len(values), pa.int64()), pa.array(values)],
-                    ["node", "root", "size", "shingle"])
+                    [pa.array([node] * len(values), pa.binary()), pa.array([len(values)] * len(values), pa.int64()), pa.array(values)],
+                    ["node", "size", "shingle"])
 
-    smaller = materialize(smaller, "smaller")
-    if smaller.isEmpty():
-        return pairs.select("a", "b").limit(0)
-    held = sets.join(_per_node(rooted, n_nodes), "node").select("node", "root", "shingles").mapInArrow(each, "node binary, root binary, size long, shingle long")
+    held = sets.join(_per_node(searched.select("node"), n_nodes), "node").select("node", "shingles").mapInArrow(each, "node binary, size long, shingle long")
     held = materialize(held, "held")
     rarest = Window.partitionBy("node").orderBy("holders", "shingle")
     rare = materialize(
         held.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle").withColumn("place", F.row_number().over(rarest))
         .where((F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1) & (F.col("holders") > 1)).withColumn("rest", F.col("size") - F.col("place")).drop("holders", "place"), "rare")
-    asked = rare.join(_per_node(smaller, n_nodes), "node").select("shingle", F.col("node").alias("x"), *(F.col(c).alias(f"{c}_x") for c in ("root", "size", "rest")))
+    rare = rare.join(_per_node(searched, n_nodes), "node").withColumn("group", F.struct("members", "root")).drop("members", "root")
+    # A shingle of one group only links nothing new; of several groups, the largest is not asked for.
+    shared = rare.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("shingle", "most")
+    shared = materialize(shared, "shared")
+    asked = rare.join(shared, "shingle").where("group < most").select("shingle", F.col("node").alias("x"), *(F.col(c).alias(f"{c}_x") for c in ("group", "size", "rest")))
     # What follows the first shared shingle in both orders must be enough for the similarity.
     enough = (100 + percent) * (1 + F.least("rest", "rest_x")) >= percent * (F.col("size") + F.col("size_x"))
-    return rare.join(asked, "shingle").where((F.col("root") != F.col("root_x")) & enough).select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
+    return rare.join(asked, "shingle").where((F.col("group") > F.col("group_x")) & enough).select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -100,6 +100,21 @@ def test_near_duplicates_are_grouped(spark, monkeypatch):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_a_single_link_joins_two_crowded_groups(spark):
+    rng = random.Random(25)  # in no order of the forest the linked texts' own variants leave room for the other group
+    x = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    y = x[:179] + [f"v{rng.randrange(10**6)}" for _ in range(21)]
+
+    def changed(base, at):
+        return " ".join(base[:at] + [f"u{rng.randrange(10**6)}"] + base[at + 1:])
+
+    texts = [" ".join(x), " ".join(y)] + [changed(x, 4 + 2 * i) for i in range(40)] + [changed(y, 5 + 2 * i) for i in range(60)]
+    assert len({row[2] for row in plain_groups(list(enumerate(texts[2:])), 4, 80)}) == 2
+    docs = list(enumerate(texts))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, DOCS), shingle_words=4)
+    assert Counter(map(tuple, found.collect())) == plain_groups(docs, 4, 80)
+
+
 def test_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "GROUP_ROWS", 150)
     monkeypatch.setattr(vector_search, "QUERIES_PER_TASK", 3)
