@@ -15,7 +15,7 @@ from frostline.llm import line_dedup, mixing, packing, quality_model
 from frostline.llm.common import ASCII_SPACES
 from frostline.llm.near_duplicates import near_duplicates
 from frostline.llm.queries import MIN_QUALITY, SEQUENCE_END, SEQUENCE_TOKENS, word_tokenizer
-from frostline.session import materialize, read_table, sized_broadcast
+from frostline.session import materialize, numbered_rows, read_table, sized_broadcast
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,9 +35,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id."""
-    dropped = materialize(near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_doc")).distinct(), "dropped")
-    return docs.join(sized_broadcast(dropped), docs["doc_id"].eqNullSafe(F.col("_doc")), "left_anti")
+    """One document of each group of near-duplicates, that with the smallest id.
+
+    Rows are told apart by their place in the table: of several that share
+    this id, or all lack one, the first stays.
+    """
+    rows = numbered_rows(docs, "_row")
+    groups = materialize(near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id", "kept"), "groups")
+    several = materialize(groups.where("NOT kept").select("component_id").distinct(), "several")
+    members = groups.join(sized_broadcast(several), "component_id").select("_row", "component_id")
+    members = materialize(rows.select("_row", "doc_id").join(sized_broadcast(members), "_row"), "members")
+    chosen = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    dropped = materialize(members.select("_row").join(sized_broadcast(chosen.select("_row")), "_row", "left_anti"), "dropped")
+    return rows.join(sized_broadcast(dropped), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -114,6 +114,19 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered_rows(stored: DataFrame, name: str) -> DataFrame:
+    """``stored`` with a column ``name``: a number of its own for each row, the same in every read.
+
+    The number is the row's place in the table's files, so ``stored`` must be
+    read from Parquet, with no join or explode since.  Unlike
+    ``monotonically_increasing_id`` it does not depend on how a read is split.
+    """
+    place = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    files = sorted(r[0] for r in place.select("_file").distinct().collect())
+    numbers = stored.sparkSession.createDataFrame([(f, i << 40) for i, f in enumerate(files)], "_file string, _first long")
+    return place.join(F.broadcast(numbers), "_file").withColumn(name, F.col("_first") + F.col("_index")).drop("_file", "_index", "_first")
+
+
 _ROW_BOUNDS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 

@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from frostline.llm import near_duplicates, quality_model, substring_dedup, vector_search, warc
 from frostline.llm.suffix_array import common_prefix_reaches, suffix_array
 
@@ -115,6 +116,15 @@ def test_a_single_link_joins_two_crowded_groups(spark):
     assert Counter(map(tuple, found.collect())) == plain_groups(docs, 4, 80)
 
 
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(5, one), (None, one), (None, "unique, no id"), (None, None), (7, two), (7, two + " end"), (7, "unique, used id"), (None, three), (None, three), (9, "x"), (3, one)]
+    spark.createDataFrame(rows, DOCS).repartition(3).write.parquet(str(tmp_path / "docs"))
+    left = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    found = Counter((d, (t or "").removesuffix(" end")) for d, t in left.collect())
+    assert found == Counter([(3, one), (None, "unique, no id"), (None, ""), (7, two), (7, "unique, used id"), (None, three), (9, "x")])
+
+
 def test_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "GROUP_ROWS", 150)
     monkeypatch.setattr(vector_search, "QUERIES_PER_TASK", 3)
