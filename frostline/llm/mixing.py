@@ -12,11 +12,11 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.common import running_total, word_count
-from frostline.session import materialize
+from frostline.session import materialize, numbered_rows, sized_broadcast
 
 GOLDEN = (math.sqrt(5) - 1) / 2
 LOW_BITS = 1 << 20  # slot numbers are split here, so that the points keep their precision
@@ -93,18 +93,19 @@ def _schedule(sources: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: int = 3,
-                block_words: int = 4096, seed: int = 17) -> Mix:
+                block_words: int = 4096, seed: int = 17, row_no: Column | None = None) -> Mix:
     """Mix ``docs`` (doc_id, text, source) to the target weights.
 
     Blocks hold ``block_words`` words, or a 256th of a small source.  A source
     whose target is above its size goes round again, no document more than
     ``max_repeats`` times.  Null and empty texts have no words and are never
     taken; a null source is a source of its own; repeated rows are separate
-    documents; an empty table gives an empty mix.
+    documents; an empty table gives an empty mix.  ``row_no`` numbers the rows
+    if the caller has to find them again.
     """
     sized = materialize(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-        .withColumn("row_no", F.monotonically_increasing_id()), "mix-sizes")
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                    (F.monotonically_increasing_id() if row_no is None else row_no).alias("row_no")), "mix-sizes")
     sources = materialize(
         source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
         .withColumn("block_size", F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(F.col("source_size") / 256))).cast("long"))
@@ -140,16 +141,24 @@ def words_taken(mix: Mix) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as its share of words taken, up to ``max_repeats`` times.
+    """``docs``, a stored table, as the mix takes them: each row as often as its share of words taken, up to ``max_repeats`` times.
 
-    A fraction becomes a whole copy for as many of the documents, chosen by a
-    hash of the id.  Rows that repeat an id have the same share.
+    A fraction becomes a whole copy for as many of the rows, chosen by a hash
+    of the id.  Rows that share an id, or lack one, are told apart by their
+    place in the table.
     """
-    taken = words_taken(mix_sources(docs, **options)).groupBy("doc_id").agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("share"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copy")), F.lit(1 << 20)) / F.lit(1 << 20)
-    copies = taken.select(F.col("doc_id").alias("_doc"), F.floor(F.col("share") + chance).cast("int").alias("_copies")).where("_copies > 0")
+    rows = numbered_rows(docs, "_row")
+    taken = words_taken(mix_sources(rows, row_no=F.col("_row"), **options)).where("taken > 0")
+    taken = materialize(taken.select("row_no", "doc_id", (F.col("taken") / F.col("size")).alias("share")), "taken")
+    repeated = materialize(taken.groupBy("doc_id").agg(F.count("*").alias("_rows")).where("_rows > 1").withColumnRenamed("doc_id", "_doc"), "repeated-ids")
+    own = F.when(F.col("_rows").isNotNull(), F.col("row_no"))
+    chance = F.pmod(F.xxhash64("doc_id", own, F.lit("copy")), F.lit(1 << 20)) / F.lit(1 << 20)
+    copies = (
+        taken.join(sized_broadcast(repeated), taken["doc_id"].eqNullSafe(F.col("_doc")), "left")
+        .select(F.col("row_no").alias("_row"), F.floor(F.col("share") + chance).cast("int").alias("_copies")).where("_copies > 0")
+    )
     return (
-        docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_doc")))
+        rows.join(copies, "_row")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .drop("_doc", "_copies", "_copy")
+        .select(*docs.columns)
     )

@@ -47,6 +47,16 @@ def test_mix_meets_its_targets(spark):
         assert taken[number] == pytest.approx(targets[source], rel=0.02, abs=2)
 
 
+@pytest.mark.parametrize("doc_id", [lambda i: None, lambda i: 7, lambda i: i])
+def test_mixed_documents_meet_the_targets_whatever_their_ids(spark, tmp_path, doc_id):
+    rows = [(doc_id(i), f"n{i} " + "word " * 19, f"s{i % 2}") for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    mixed = mixing.mixed_documents(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    assert {tuple(r) for r in mixed} <= set(rows)
+    taken = Counter(r["source"] for r in mixed)
+    assert taken["s0"] == pytest.approx(200, rel=0.1) and taken["s1"] == pytest.approx(400, rel=0.1)
+
+
 def test_every_stretch_of_the_mix_is_near_the_weights(spark):
     docs = spark.createDataFrame([(i, "a b c d e f g h i j", "en", f"s{i % 3}") for i in range(3000)], "doc_id long, text string, lang string, source string")
     slots = mixing.mix_sources(docs, block_words=10).parts.select("slot", "source_no").distinct().orderBy("slot").collect()
