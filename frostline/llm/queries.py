@@ -65,10 +65,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages as WARC archives and read the records' headers back."""
+    """Write all pages as WARC archives and read the records back, with size and digest of the payloads as stored."""
     folder = fresh_dir(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    return warc.read_archives(spark, folder, payload=False).select(
+    return warc.read_archives(spark, folder, payload=False, measured=True).select(
         warc.page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_of("refers_to").alias("refers_to"))
 
 

@@ -50,23 +50,30 @@ def _uri(text: str | None) -> str:
     return " ".join((text or "").split())
 
 
+def payload_digest(payload: bytes) -> str:
+    """SHA-1 in base 32, as WARC headers have it."""
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def format_record(record_id: str, target_uri: str | None, refers_to: str | None, payload: bytes | None) -> bytes:
     """One record: a revisit if it refers to another, else a response."""
     payload = payload or b""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to else http + payload
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     headers = [
         "WARC/1.1", f"WARC-Type: {'revisit' if refers_to else 'response'}", f"WARC-Record-ID: <{record_id}>",
         f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}", f"WARC-Target-URI: {_uri(target_uri)}",
         *([f"WARC-Refers-To: <{refers_to}>", f"WARC-Profile: {PROFILE}"] if refers_to else []),
-        f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}",
+        f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}",
     ]
     return "\r\n".join(headers).encode("utf-8") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def read_records(file: fs.FileSystem, wanted: dict[str, set[str]], with_payload: bool) -> Iterator[tuple]:
-    """Rows of ``READ_SCHEMA`` from an open file, for records whose headers have a wanted value."""
+def read_records(file: fs.FileSystem, wanted: dict[str, set[str]], with_payload: bool, measured: bool = False) -> Iterator[tuple]:
+    """Rows of ``READ_SCHEMA`` from an open file, for records whose headers have a wanted value.
+
+    ``measured`` takes size and digest of a response from the bytes of its payload, not from headers.
+    """
 
     def head() -> tuple[bytes, int]:
         """The bytes up to the next blank line, and where what follows begins."""
@@ -94,7 +101,12 @@ def read_records(file: fs.FileSystem, wanted: dict[str, set[str]], with_payload:
             http, payload_at = head()
             size = int(_headers(http).get("Content-Length", end - payload_at))
             payload = None
-            if with_payload and payload_at < end:
+            if measured and row["record_type"] == "response":
+                file.seek(payload_at)
+                payload = file.read(end - payload_at)
+                size, row["payload_digest"] = len(payload), payload_digest(payload)
+                payload = payload if with_payload else None
+            elif with_payload and payload_at < end:
                 file.seek(payload_at)
                 payload = file.read(end - payload_at)
             elif with_payload and row["record_type"] == "response":
@@ -117,6 +129,7 @@ class WrittenFile(WriterCommitMessage):
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.path, self.with_payload = options["path"], options.get("payload", "true") == "true"
+        self.measured = options.get("measured", "false") == "true"
         self.wanted: dict[str, set[str]] = {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
@@ -148,7 +161,7 @@ class WarcReader(DataSourceReader):
         held = 0
         for path in partition.paths:
             with system.open_input_file(path) as file:
-                for row in read_records(file, self.wanted, self.with_payload):
+                for row in read_records(file, self.wanted, self.with_payload, self.measured):
                     rows.append(row)
                     held += len(row[-1] or b"")
                     if len(rows) == ROWS_PER_BATCH or held > 16 << 20:
@@ -199,7 +212,7 @@ class WarcWriter(DataSourceArrowWriter):
 
 
 class WarcDataSource(DataSource):
-    """``spark.read.format("warc").load(folder)``; option ``payload=false`` leaves payloads unread."""
+    """``spark.read.format("warc").load(folder)``; option ``payload=false`` leaves payloads out, ``measured=true`` takes their size and digest from their bytes."""
 
     @classmethod
     def name(cls) -> str:
@@ -215,11 +228,11 @@ class WarcDataSource(DataSource):
         return WarcWriter(self.options)
 
 
-def read_archives(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, payload: bool = True, measured: bool = False) -> DataFrame:
     """Records of all archives in a folder; filters on header columns are applied while reading."""
     spark.dataSource.register(WarcDataSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("warc").option("payload", str(payload).lower()).load(folder)
+    return spark.read.format("warc").option("payload", str(payload).lower()).option("measured", str(measured).lower()).load(folder)
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> None:

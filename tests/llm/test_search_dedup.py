@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from frostline.llm import near_duplicates, quality_model, substring_dedup, vector_search, warc
+from frostline.llm import near_duplicates, quality_model, queries, substring_dedup, vector_search, warc
 from frostline.llm.suffix_array import common_prefix_reaches, suffix_array
 
 from .rows import SCHEMA, odd_documents
@@ -158,6 +159,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_a_damaged_payload_shows(spark, tmp_path, monkeypatch):
+    write = warc.write_archives
+
+    def damage(pages, folder):
+        write(pages, folder)
+        for file in Path(folder.removeprefix("file:")).glob("*.warc"):
+            file.write_bytes(file.read_bytes().replace(b"whole", b"wh\0le"))  # damaged on purpose for the test
+
+    monkeypatch.setattr(warc, "write_archives", damage)
+    spark.createDataFrame([(1, "u", "whole"), (2, "u", "other")], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r["page_id"]: (r["payload_bytes"], r["payload_digest"]) for r in queries.web_archives(spark, str(tmp_path)).collect()}
+    assert found == {i: (5, base64.b32encode(hashlib.sha1(data).digest()).decode()) for i, data in ((1, b"wh\0le"), (2, b"other"))}
+
+
 def warc_id(text):
     return int(text.rsplit(":", 1)[1]) if text and not text.endswith(":") else None
 
