@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.llm import line_dedup, mixing, packing, quality_model, substring_dedup, text_rules, token_store, vector_search, warc
+from frostline.llm import line_dedup, mixing, packing, quality_model, secret_scan, substring_dedup, text_rules, token_store, vector_search, warc
 from frostline.llm.near_duplicates import near_duplicates as near_duplicate_groups
 from frostline.session import fresh_dir, read_table
 
@@ -80,3 +80,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without strings of 50 bytes that an earlier one holds."""
     return substring_dedup.removal_summary(substring_dedup.drop_repeated_bytes(read_table(spark, data_dir, "documents"), 50))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of the secrets in each document, by patterns and by how random their characters are."""
+    docs = read_table(spark, data_dir, "documents")
+    ratios = secret_scan.log_ratios(secret_scan.count_caught(docs))
+    return secret_scan.secret_summary(secret_scan.find_secrets(docs, ratios, ["doc_id"]))
