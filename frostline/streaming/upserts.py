@@ -1,17 +1,14 @@
 """Merge sinks: keyed tables updated by upsert from each micro-batch.
 
-Plain Parquet has no MERGE, so an upsert is written as:
-
-* **History upsert** (keyed by reading identity, grows with the data): the
-  table is partitioned by measurement date.  A batch reads only the date
-  partitions it touches, keeps the newest row per identity among the stored
-  and the new rows, stages the result and swaps those partitions in with a
-  dynamic overwrite.  Re-merging the same rows keeps the same winners, so a
-  replayed batch changes nothing.
-* **Tag state** (one row per tag, a dimension-sized table): every batch
-  writes a complete new version ``v=<batch>``; a version that already exists
-  is never rewritten, so counters are never applied twice, and readers take
-  the newest version.
+Plain Parquet has no MERGE, so both tables are versioned
+(:mod:`frostline.sinks.versioned`):
+
+* **History upsert** (keyed by reading identity, grows with the data): a batch
+  is appended as a segment of its own, and readers take the newest row of each
+  identity.  Stored rows are only rewritten when segments are merged.
+* **Tag state** (one row per tag, a dimension-sized table): every batch writes
+  a complete new version, with the batch noted in it, so counters are never
+  applied twice.
 """
 
 from __future__ import annotations
@@ -19,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.json_fields import as_timestamp_ntz
 from frostline.operators.history import HISTORY_COLUMNS
-from frostline.session import path_exists
+from frostline.sinks.history import HISTORY_DDL
+from frostline.sinks.versioned import VersionedTable
 
 IDENTITY = ["Product_id", "Rfid_id", "Measurement_time", "Trip_time"]
 UPSERT_COLUMNS = HISTORY_COLUMNS + ["message_id", "publish_time"]
@@ -34,37 +31,19 @@ def _newest_per_identity(rows: DataFrame) -> DataFrame:
         *IDENTITY, *[F.col(f"_b.{c}").alias(c) for c in rest])
 
 
-def merge_history(spark: SparkSession, batch_rows: DataFrame, table: str, staging: str) -> None:
-    """Upsert ``batch_rows`` (history columns + message_id, publish_time) into ``table``."""
-    new = batch_rows.select(*UPSERT_COLUMNS)
-    if path_exists(spark, table):
-        # Only the date partitions this batch touches are read (dynamic
-        # partition pruning through the broadcast date list).
-        dated = new.withColumn("measurement_date", _date())
-        dates = F.broadcast(dated.select(F.col("measurement_date").alias("_d")).distinct())
-        stored = spark.read.schema(dated.schema).parquet(table)
-        stored = stored.join(dates, stored["measurement_date"].eqNullSafe(F.col("_d")), "left_semi")
-        both = new.unionByName(stored.select(*UPSERT_COLUMNS))
-    else:
-        both = new
-    merged = _newest_per_identity(both).withColumn("measurement_date", _date())
-    if both is new:
-        # First batch: nothing stored is read, so the table is written in place.
-        _overwrite_dates(merged, table)
-        return
-    # The merged rows are staged first: a table cannot be overwritten by a plan
-    # that reads it.
-    merged.write.mode("overwrite").partitionBy("measurement_date").parquet(staging)
-    _overwrite_dates(spark.read.schema(merged.schema).parquet(staging), table)
+def merge_history(spark: SparkSession, batch_rows: DataFrame, table: str, batch_key: str) -> bool:
+    """Upsert ``batch_rows`` (history columns + message_id, publish_time) into ``table``; False if applied before."""
+    return VersionedTable(spark, table).upsert(batch_rows.select(*UPSERT_COLUMNS), batch_key, _newest_per_identity)
 
 
-def _date() -> F.Column:
-    return F.to_date(as_timestamp_ntz(F.col("Measurement_time")))
-
-
-def _overwrite_dates(rows: DataFrame, table: str) -> None:
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("measurement_date").parquet(table))
+def read_merged_history(spark: SparkSession, table: str) -> DataFrame:
+    """The newest row of each reading identity, with its ``message_id`` and ``publish_time``."""
+    stored = VersionedTable(spark, table)
+    segments = stored.current().segments
+    if not segments:
+        return spark.createDataFrame([], f"{HISTORY_DDL}, message_id BIGINT, publish_time TIMESTAMP")
+    rows = stored.read(segments).select(*UPSERT_COLUMNS)
+    return rows if len(segments) == 1 else _newest_per_identity(rows).select(*UPSERT_COLUMNS)
 
 
 TAG_STATE_COLUMNS = ["Rfid_id", "Product_id", "Temp_now", "Status", "Measurement_time", "Location",
@@ -80,31 +59,15 @@ def _tag_delta(accepted: DataFrame) -> DataFrame:
         F.count(F.when(F.col("status") == "Warning", 1)).alias("warnings_seen"))
 
 
-def _versions(spark: SparkSession, table: str) -> list[str]:
-    """Folder names of the table's versions, ``v=<number>-<batch key>``, oldest first."""
-    if not path_exists(spark, table):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("v="))
-
-
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    names = _versions(spark, table)
-    return f"{table}/{names[-1]}" if names else None
-
-
 def merge_tag_state(spark: SparkSession, accepted_batch: DataFrame, table: str, batch_key: str) -> bool:
     """Fold the batch ``batch_key`` into the tag state as its next version; False if already applied."""
-    names = _versions(spark, table)
-    if any(name.partition("-")[2] == batch_key for name in names):
+    stored = VersionedTable(spark, table)
+    version = stored.current()
+    if version.holds(batch_key):
         return False
-    version = f"{len(names):012d}-{batch_key}"
-    target = f"{table}/v={version}"
     delta = _tag_delta(accepted_batch)
-    if names:
-        old = spark.read.parquet(f"{table}/{names[-1]}").select(
+    if version.segments:
+        old = stored.read(version.segments).select(
             "Rfid_id",
             F.struct("Measurement_time", "publish_time", "message_id", "Product_id", "Temp_now", "Status",
                      "Location").alias("latest"),
@@ -112,21 +75,16 @@ def merge_tag_state(spark: SparkSession, accepted_batch: DataFrame, table: str,
         delta = (delta.unionByName(old).groupBy("Rfid_id")
                  .agg(F.max("latest").alias("latest"), F.sum("readings_seen").alias("readings_seen"),
                       F.sum("warnings_seen").alias("warnings_seen")))
-    out = delta.select("Rfid_id", "latest.*", "readings_seen", "warnings_seen")
-    staging = f"{table}/_staging-v={version}"
-    out.write.mode("overwrite").parquet(staging)
-    jvm = spark.sparkContext._jvm
-    src = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
-        raise RuntimeError(f"could not put version {version} of {table} in place")
+    state = stored.add_segment(delta.select("Rfid_id", "latest.*", "readings_seen", "warnings_seen"))
+    stored.publish(version, [state], batch_key)
     return True
 
 
 def read_tag_state(spark: SparkSession, table: str) -> DataFrame:
-    current = latest_version(spark, table)
-    if current is None:
+    stored = VersionedTable(spark, table)
+    segments = stored.current().segments
+    if not segments:
         return spark.createDataFrame([], "Rfid_id STRING, Product_id BIGINT, Temp_now DOUBLE, Status STRING, "
                                          "Measurement_time TIMESTAMP_NTZ, Location STRING, readings_seen BIGINT, "
                                          "warnings_seen BIGINT")
-    return spark.read.parquet(current).select(*TAG_STATE_COLUMNS)
+    return stored.read(segments).select(*TAG_STATE_COLUMNS)
