@@ -57,6 +57,11 @@ def strict_base64_decode(data: Column) -> Column:
     return F.when(data.rlike(_STRICT_BASE64), F.try_to_binary(data, F.lit("base64")))
 
 
+def base64_text(data: Column) -> Column:
+    """Standard base64 on one line; Spark itself breaks long lines."""
+    return F.translate(F.base64(data), "\r\n", "")
+
+
 def json_object_text(*cols: Column | str) -> Column:
     """One JSON object holding ``cols``, nulls written as JSON null."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -15,23 +15,24 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.codecs import json_object_text
 from frostline.functions.timetext import render_instant_utc, utc_date
-from frostline.operators import alerts, approx, excursions, limits_audit, quality, route_metrics
+from frostline.operators import alerts, approx, deviation, excursions, limits_audit, quality, route_metrics
 from frostline.operators.classify import attach_limits, judge
 from frostline.operators.history import (HISTORY_COLUMNS, bare_temperature, conform, encode_history, history_rows,
                                          stamp_processing_time)
+from frostline.operators.parse import distinct_messages, parse_payloads
 from frostline.operators.readings import assemble, attach_catalog, locate_measurements
 from frostline.plans.asof_limits import judge_as_of
 from frostline.plans.monitor import (accepted_readings, judged_messages, load_current_limits, load_messages,
                                      parsed_messages)
-from frostline.session import fresh_dir, path_exists, read_table, table_path
+from frostline.session import fresh_dir, path_exists, read_table, spread, table_path
 from frostline.sinks import files, history, topic
 from frostline.sources.catalog import read_catalog
-from frostline.sources.messages import read_envelopes, read_messages, read_topic_folder
+from frostline.sources.messages import MESSAGE_SCHEMA, read_envelopes, read_messages, read_topic_folder
 from frostline.sources.routes import parse_routes, route_rejects
 from frostline.sources.schemas import HISTORY_SCHEMA_NAME, declared_fields
 
@@ -200,14 +201,18 @@ def assemble_readings(spark: SparkSession, data_dir: str) -> DataFrame:
                     _routes(spark, data_dir))
 
 
+def reading_value() -> Column:
+    """The seven reading fields as one JSON object, nulls kept."""
+    return bare_temperature(json_object_text("Rfid_id", "Product_id", "Name", "Measurement_time", "Temp_now", "Trip_time", "Location"))
+
+
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble readings and publish them to an input-topic folder as JSON objects.
 
     Returns the assembled rows; the published batch is under the work folder.
     """
     rows = assemble_readings(spark, data_dir)
-    values = rows.select(bare_temperature(json_object_text(*["Rfid_id", "Product_id", "Name", "Measurement_time",
-                                                             "Temp_now", "Trip_time", "Location"])).alias("value"))
+    values = rows.select(reading_value().alias("value"))
     topic.publish_batch(spark, values, fresh_dir(spark, "input-topic"), "publish-0")
     return rows
 
@@ -266,6 +271,24 @@ def mean_kinetic_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return excursions.mean_kinetic_temperature(accepted_readings(spark, data_dir))
 
 
+def trip_wide_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When several tags of one trip were out of range at once, a sign of a failing cooling unit."""
+    return excursions.trip_wide_excursions(excursion_episodes(spark, data_dir))
+
+
+def trip_cold_chain_certificate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip and product: whether the cold chain held along the whole transport."""
+    return excursions.cold_chain_certificates(accepted_readings(spark, data_dir), _trips(spark, data_dir), _routes(spark, data_dir))
+
+
+def trip_route_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every tracked position lies from its trip's route, to find trucks off their route."""
+    tracked = spark.read.schema(f"{MESSAGE_SCHEMA}, trip_id BIGINT").parquet(table_path(data_dir, "tracked_messages"))
+    parsed = distinct_messages(parse_payloads(spread(tracked, "message_id"), "payload").select("message_id", "trip_id", "Measurement_time", "Location"))
+    return deviation.route_deviations(parsed, _trips(spark, data_dir), _routes(spark, data_dir)).select(
+        "message_id", "trip_id", "truck_id", "Measurement_time", "Location", "deviation_km")
+
+
 def excursion_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty locations with most out-of-range readings."""
     return excursions.hotspots(accepted_readings(spark, data_dir))

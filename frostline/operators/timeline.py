@@ -77,3 +77,26 @@ def with_run_id(rows: DataFrame, keys: list[str], t: str, value: str, out: str =
     joined = r.join(summary, [*keys, "_b"], "inner")
     return (joined.withColumn(out, F.col("_before") + F.col("_first_chg") + F.col("_local"))
             .drop("_b", "_first_in_bucket", "_chg", "_local", "_first_chg", "_before"))
+
+
+def with_earlier(rows: DataFrame, keys: list[str], t: str, totals: dict[str, tuple[str, str]],
+                 bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Add totals over the earlier rows of the same ``keys``: ``{out: ("sum" or "max", column)}``.
+
+    Rows before ``t`` count, the row itself doesn't; without any a sum is 0 and
+    a maximum null.  ``t`` must be distinct within ``keys`` and not null.
+    """
+    r = materialize(rows.withColumn("_b", _bucket(t, bucket_seconds)), "timeline")
+    before = Window.partitionBy(*keys, "_b").orderBy(t).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    of = {"sum": F.sum, "max": F.max}
+    summary = r.groupBy(*keys, "_b").agg(*[of[how](c).alias(f"_in_{out}") for out, (how, c) in totals.items()])
+    summary = summary.select(*keys, "_b", *[of[how](f"_in_{out}").over(earlier).alias(f"_b_{out}") for out, (how, _) in totals.items()])
+    r = r.select("*", *[of[how](c).over(before).alias(f"_r_{out}") for out, (how, c) in totals.items()])
+    joined = r.join(summary, [*keys, "_b"], "inner")
+
+    def combined(out: str, how: str) -> Column:
+        row, bucket = F.col(f"_r_{out}"), F.col(f"_b_{out}")
+        return F.greatest(row, bucket) if how == "max" else F.coalesce(row, F.lit(0)) + F.coalesce(bucket, F.lit(0))
+
+    return joined.select(*rows.columns, *[combined(out, how).alias(out) for out, (how, _) in totals.items()])

@@ -44,20 +44,21 @@ def every_field_value() -> Column:
     return with_members(utf8_text(F.col("value")), {"processing_time": render_time(F.col("processing_time")), "status": F.col("status")})
 
 
-def topic_records(judged: DataFrame, value: Column) -> DataFrame:
-    """One record for each accepted reading, and one more for each Warning."""
-    topics = F.when(F.col("status") == WARNING, F.array(F.lit(ADMIN_TOPIC), F.lit(ALERT_TOPIC))).otherwise(F.array(F.lit(ADMIN_TOPIC)))
+def topic_records(judged: DataFrame, value: Column, alerts: bool = True) -> DataFrame:
+    """One record for each accepted reading, and with ``alerts`` one more for each Warning."""
+    topics = F.when(F.lit(alerts) & (F.col("status") == WARNING), F.array(F.lit(ADMIN_TOPIC), F.lit(ALERT_TOPIC))).otherwise(F.array(F.lit(ADMIN_TOPIC)))
     accepted = judged.where(F.col("reject_reason").isNull())
     return accepted.select(F.col("message_id").cast("string").alias("key"), value.alias("value"), topics.alias("_topics")).select(
         F.explode("_topics").alias("topic"), "key", "value")
 
 
 def start_delivery(spark: SparkSession, messages: DataFrame, limits_loader: Callable[[], DataFrame], history: Destination,
-                   topics: Destination, root: str, value: Column | None = None) -> StreamingQuery:
+                   topics: Destination, root: str, value: Column | None = None, alerts: bool = True) -> StreamingQuery:
     """Classify all waiting messages and deliver them, going on from the checkpoint under ``root``.
 
     ``value`` makes the records' text from a judged message
-    (:func:`declared_fields_value` by default).  The limits are loaded anew for
+    (:func:`declared_fields_value` by default).  Without ``alerts`` only the
+    admin topic is served, for a relay to pick the alerts from.  The limits are loaded anew for
     every batch; the clock and limits of a batch are those of its first attempt.
     """
     value = declared_fields_value() if value is None else value
@@ -72,7 +73,7 @@ def start_delivery(spark: SparkSession, messages: DataFrame, limits_loader: Call
         judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             history.write(history_rows(judged).select(*HISTORY_COLUMNS), key)
-            topics.write(topic_records(judged, value).select("topic", "key", "value"), key)
+            topics.write(topic_records(judged, value, alerts).select("topic", "key", "value"), key)
             rejects = judged.where(F.col("reject_reason").isNotNull())
             quarantine.write(rejects.select("message_id", "publish_time", "reject_reason", F.col("value").alias("payload")), key)
         finally:
