@@ -48,6 +48,7 @@ class QualityNetwork:
             "out": rng.normal(0, HIDDEN**-0.5, HIDDEN), "out_bias": np.zeros(1),
         }
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
+        self.trained = False
 
     def pool(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Strongest answer of each filter in each chunk, where it is, and the chunks' windows."""
@@ -86,19 +87,21 @@ class QualityNetwork:
 
     def fit(self, texts: list[str], labels: list[int], epochs: int = 6, docs_at_once: int = 32, chunks_per_doc: int = 6,
             rate: float = 0.004, seed: int = 0) -> QualityNetwork:
-        """Adam on the log loss.  Each step sees chunks spread over the whole of each of its documents."""
+        """Adam on the log loss.  Each epoch sees a part of every text's chunks, at least ``chunks_per_doc``; together they see all."""
         rng = np.random.default_rng(seed)
         labels = np.asarray(labels, np.float32)
         share = labels.mean().clip(0.01, 0.99)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        steps, w = 0, self.weights
-        for _ in range(epochs):
+        steps, w, self.trained = 0, self.weights, True
+        for epoch in range(epochs):
             for picked in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // docs_at_once)):
                 parts = []
                 for i in picked:
                     chunks = chunks_of(texts[i])
-                    parts.append(chunks[np.sort(rng.permutation(len(chunks))[:chunks_per_doc])])
+                    part = min(len(chunks), max(chunks_per_doc, -(-len(chunks) // epochs)))
+                    order = np.random.default_rng([seed, i]).permutation(len(chunks))
+                    parts.append(chunks[np.sort(order.take(np.arange(epoch * part, (epoch + 1) * part), mode="wrap"))])
                 starts = np.cumsum([0, *map(len, parts[:-1])])
                 pooled, answers, spans = self.pool(np.concatenate(parts))
                 score, hidden, features = self.combine(pooled, starts)
@@ -139,16 +142,20 @@ def held_out(doc_id: str = "doc_id"):
 def train_on(docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_text_bytes: int = 1 << 16) -> QualityNetwork:
     """Fit a network on at most ``max_docs`` labelled texts outside the held-out fifth.
 
-    The sample is taken by a hash of the id, so reruns train on the same
-    texts; texts above ``max_text_bytes`` are not sampled, which bounds what
-    reaches the driver.  Without any label the network stays untrained.
+    The sample is taken by a hash of the labelled ids, so reruns train on the
+    same texts.  It is chosen before any text is read, and only its texts reach
+    the driver.  Those above ``max_text_bytes`` are left out; of several texts
+    of one id the first in order is taken.  Without any label the network stays
+    untrained (``trained`` is false).
     """
-    sample = (
-        docs.where(F.octet_length("text") <= max_text_bytes).select("doc_id", "text")
-        .join(labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text", "quality").limit(max_docs)
-    )
-    rows = sample.collect()
+    usable = labels.where(~held_out() & F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    # Hashes are spread evenly: this many in a million hold about twice the sample.
+    share = 2 * max_docs * 1_000_000 // max(1, usable.count())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    chosen = usable.where(place <= share).orderBy(place, "doc_id").limit(max_docs)
+    texts = docs.where(F.octet_length("text") <= max_text_bytes).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).collect()
+    rows.sort(key=lambda r: r["doc_id"])
     network = QualityNetwork()
     return network.fit([r["text"] for r in rows], [r["quality"] for r in rows]) if rows else network
 
