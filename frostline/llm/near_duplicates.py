@@ -33,6 +33,7 @@ DEPTH = 8
 LEAST_DEPTH = 3
 NEIGHBOURS = 12
 CLOSEST = 4
+ROWS_AT_ONCE = 256
 MAX_BROADCAST_NODES = 200_000  # rows of about 40 bytes
 
 _RANDOM = np.random.default_rng(8)
@@ -53,11 +54,18 @@ def node_of(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, as texts and sets take several times their size in Python."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id, n_shingles, and for texts with words their node and signature."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             rows = [(len(s), node_of(s), signature(s)) if len(s) else (0, None, None)
                     for s in shingle_sets(batch["text"].to_pylist(), shingle_words)]
             sizes, nodes, signatures = zip(*rows) if rows else ((), (), ())
@@ -68,13 +76,16 @@ def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, node binary, signature binary")
 
 
-def _neighbours(rows: list[tuple], fresh: int) -> tuple[list, list, list]:
-    """Pairs of nodes up to ``NEIGHBOURS`` apart in sorted ``rows`` (tree, key, node), the later one at ``fresh`` or after."""
+def _neighbours(rows: list[tuple], fresh: int) -> tuple[list, list, list, list]:
+    """Pairs of nodes up to ``NEIGHBOURS`` apart in sorted ``rows`` (tree, key, node), the later one at ``fresh`` or after.
+
+    Each with the depth of their common prefix and their distance.
+    """
     if not rows:
-        return [], [], []
+        return [], [], [], []
     trees = np.array([r[0] for r in rows])
     keys = np.frombuffer(b"".join(r[1] for r in rows), ">u4").reshape(-1, DEPTH)
-    a, b, depth = [], [], []
+    a, b, depth, apart = [], [], [], []
     for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
         common = np.cumprod(keys[step:] == keys[:-step], axis=1).sum(axis=1) * (trees[step:] == trees[:-step])
         common[:max(0, fresh - step)] = 0
@@ -83,24 +94,26 @@ def _neighbours(rows: list[tuple], fresh: int) -> tuple[list, list, list]:
             a.append(pair[0])
             b.append(pair[1])
             depth.append(int(common[i]))
-    return a, b, depth
+            apart.append(step)
+    return a, b, depth, apart
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of neighbours in any tree, from rows of ``node`` and ``signature``; ``depth`` sums their common prefixes.
 
+    ``adjacent`` tells whether nothing lies between them in some tree.
     Each tree is sorted over many tasks.  The first and last rows of a task go
     through a second, small pass that compares them across the boundaries.
     """
     trees = F.array(*[F.substring("signature", 1 + 4 * DEPTH * t, 4 * DEPTH) for t in range(TREES)])
-    schema = "a binary, b binary, depth int, tree int, key binary, node binary"
+    schema = "a binary, b binary, depth int, apart int, tree int, key binary, node binary"
     names = [c.split()[0] for c in schema.split(", ")]
-    types = [pa.binary(), pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+    types = [pa.binary(), pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
 
-    def output(a: list, b: list, depth: list, edge: list[tuple]) -> pa.RecordBatch:
+    def output(a: list, b: list, depth: list, apart: list, edge: list[tuple]) -> pa.RecordBatch:
         none = [None] * len(edge)
         found = [None] * len(a)
-        columns = [a + none, b + none, depth + none, *(found + [r[k] for r in edge] for k in range(3))]
+        columns = [a + none, b + none, depth + none, apart + none, *(found + [r[k] for r in edge] for k in range(3))]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,14 +124,14 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
             head += rows[:NEIGHBOURS - len(head)]
             yield output(*_neighbours(tail + rows, len(tail)), [])
             tail = (tail + rows)[-NEIGHBOURS:]
-        yield output([], [], [], list(dict.fromkeys(head + tail)))
+        yield output([], [], [], [], list(dict.fromkeys(head + tail)))
 
     rows = nodes.select(F.posexplode(trees).alias("tree", "key"), "node")
     found = materialize(rows.repartitionByRange("tree", "key", "node").sortWithinPartitions("tree", "key", "node").mapInArrow(compare, schema), "forest")
     edges = found.where("node IS NOT NULL").select("tree", "key", "node")
     across = edges.repartition("tree").sortWithinPartitions("tree", "key", "node").mapInArrow(compare, schema)
     pairs = found.unionByName(across).where("a IS NOT NULL")
-    return pairs.groupBy("a", "b").agg(F.sum("depth").alias("depth"))
+    return pairs.groupBy("a", "b").agg(F.sum("depth").alias("depth"), (F.min("apart") == 1).alias("adjacent"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -127,8 +140,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch["set_a"].to_pylist(), batch["set_b"].to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(batch["set_a"], batch["set_b"]):
+                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -177,7 +190,7 @@ def _left_over_pairs(pairs: DataFrame, groups: DataFrame, sets: DataFrame, perce
 
     Only there can the forest have missed one.  In an order that holds both
     ends of a missed link close, all nodes between them are neighbours in
-    turn, so both groups have a candidate in another group.  All crowded nodes
+    turn, and each end's group has a node next to one of another group.  All crowded nodes
     of such groups are compared with those of other groups that share one of
     the rarest shingles: of two sets as similar as asked for, the
     ``(100 - percent)`` % rarest plus one have a shingle in common.
@@ -185,12 +198,9 @@ def _left_over_pairs(pairs: DataFrame, groups: DataFrame, sets: DataFrame, perce
     partners = pairs.select(F.col("a").alias("node"), F.col("b").alias("partner")).union(pairs.select("b", "a"))
     crowded = partners.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") >= NEIGHBOURS).select("node")
     rooted = materialize(crowded.join(_per_node(groups, n_nodes), "node", "left").withColumn("root", F.coalesce("root", "node")), "crowded")
-    other = rooted.select(F.col("node").alias("partner"), F.col("root").alias("other"))
-    touching = (
-        partners.join(_per_node(rooted, n_nodes), "node").join(_per_node(other, n_nodes), "partner")
-        .where("root <> other").select("root").distinct()
-    )
-    touching = materialize(touching, "touching")
+    sides = [rooted.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in ("a", "b")]
+    borders = pairs.where("adjacent").join(_per_node(sides[0], n_nodes), "a").join(_per_node(sides[1], n_nodes), "b").where("root_a <> root_b")
+    touching = materialize(borders.select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct(), "touching")
     if touching.isEmpty():
         return pairs.select("a", "b").limit(0)
     searched = rooted.join(_per_node(touching, n_nodes), "root")
@@ -236,14 +246,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ends = candidate_pairs(nodes.select("node", "signature")).withColumn("end", F.explode(F.array("a", "b")))
     by_depth = Window.partitionBy("end").orderBy(F.desc("depth"), "a", "b")
     ranked = ends.withColumn("rank", F.row_number().over(by_depth))
-    pairs = materialize(ranked.groupBy("a", "b").agg((F.min("rank") <= CLOSEST).alias("closest")), "pairs")
+    pairs = materialize(ranked.groupBy("a", "b").agg((F.min("rank") <= CLOSEST).alias("closest"), F.first("adjacent").alias("adjacent")), "pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
     involved = materialize(involved.select(F.col("doc_id").alias("_doc"), "node"), "involved")
     n_nodes = involved.count()
 
     def as_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             rows = [(n, s.tobytes()) for n, s in zip(batch["node"].to_pylist(), shingle_sets(batch["text"].to_pylist(), shingle_words)) if node_of(s) == n]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1)], ["node", "shingles"])
 
