@@ -2,7 +2,7 @@
 
 Equal strings must meet in one shard, wherever their documents are.  Each
 string of ``length`` bytes therefore belongs to the smallest hash of the
-12-byte grams inside it (its anchor), and neighbouring strings with the same
+16-byte grams inside it (its anchor), and neighbouring strings with the same
 anchor travel as one stretch of text:
 
 1. Find the anchors that two or more documents hold.  All other text is unique
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from frostline.llm.suffix_array import common_prefix_reaches, suffix_array
 from frostline.session import materialize
 
-GRAM = 12
+GRAM = 16
 SHARD_BYTES = 2 << 20
 TEXT_BYTES_AT_ONCE = 1 << 20
 FIRST_OF_ALL = -(2**63)  # a null doc_id comes first
