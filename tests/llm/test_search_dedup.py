@@ -196,3 +196,22 @@ def test_network_tells_noise_from_prose(spark):
     assert len(held) > 60 and sum(held) / len(held) > 0.95
     odd = quality_model.score_quality(spark.createDataFrame(odd_documents(), SCHEMA), quality_model.train_on(table, labels.limit(0)))
     assert all(0 <= r["score"] <= 1 for r in odd.collect())
+
+
+def test_pipeline_keeps_all_documents_without_labels(spark, small_dir, tmp_path):
+    docs = spark.createDataFrame(odd_documents(), SCHEMA)
+    spark.read.parquet(f"{small_dir}/labels.parquet").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and kept.count() == docs.count()
+
+
+def test_training_reads_every_chunk_of_a_long_text():
+    # The only sign of a bad text is one line somewhere in it.
+    rng = random.Random(3)
+    def text(bad):
+        lines = [" ".join(rng.choices(["river", "stone", "light", "house"], k=30)) for _ in range(40)]
+        return "\n".join(lines[:(at := rng.randrange(40))] + (["#$% ~~ #$% ~~ " * 12] if bad else []) + lines[at:])
+    labels = [i % 2 for i in range(400)]
+    network = quality_model.QualityNetwork().fit([text(not y) for y in labels], labels)
+    scores = network.score([text(not y) for y in labels[:100]])
+    assert network.trained and sum((s >= 0.5) == y for s, y in zip(scores, labels)) >= 95
