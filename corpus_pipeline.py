@@ -19,8 +19,10 @@ from frostline.session import materialize, numbered_rows, read_table, sized_broa
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality network, trained on the labelled ones, doesn't reject."""
+    """Documents that the quality network, trained on the labelled ones, doesn't reject; all if none is labelled."""
     network = quality_model.train_on(docs, read_table(spark, data_dir, "labels"))
+    if not network.trained:
+        return docs
     scored = quality_model.score_quality(docs.withColumnRenamed("score", "_kept_score"), network)
     return scored.where(F.col("score") >= MIN_QUALITY).drop("score").withColumnRenamed("_kept_score", "score")
 
