@@ -29,6 +29,7 @@ from frostline.operators.readings import assemble, attach_catalog, locate_measur
 from frostline.plans.asof_limits import judge_as_of
 from frostline.plans.monitor import (accepted_readings, judged_messages, load_current_limits, load_messages,
                                      parsed_messages)
+from frostline.plans.status_audit import wrong_statuses
 from frostline.session import fresh_dir, path_exists, read_table, spread, table_path
 from frostline.sinks import files, history, topic
 from frostline.sources.catalog import read_catalog
@@ -261,6 +262,21 @@ def time_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return excursions.time_out_of_range(accepted_readings(spark, data_dir))
 
 
+def excursion_cost_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time out of range per product and day, weighted by readings."""
+    return excursions.excursion_costs(accepted_readings(spark, data_dir))
+
+
+def alert_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missed and false alerts among the statuses sent to the admin topic."""
+    return wrong_statuses(_envelopes(spark, data_dir), _snapshots(spark, data_dir))
+
+
+def late_delivery_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publish day, how many first deliveries came more than a day late."""
+    return quality.late_delivery_backlog(read_table(spark, data_dir, "delivery_log"))
+
+
 def trip_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip and product: counts, extremes, mean and time span."""
     return excursions.trip_summary(accepted_readings(spark, data_dir))

@@ -194,3 +194,25 @@ SELECT CAST(timezone('UTC', pt) AS DATE) AS publish_date, CAST(sum(n) AS BIGINT)
        count(*) FILTER (WHERE rn > 1) AS repeated_payloads
 FROM ranked GROUP BY 1
 """
+
+
+def late_delivery_backlog(deliveries: DataFrame) -> DataFrame:
+    """Per publish date: messages delivered, and those first delivered more than a day late.
+
+    The monitor must remember message ids for as long as first deliveries can
+    be late; this tells how many there are beyond a day.
+    """
+    first = deliveries.groupBy("message_id").agg(F.min("publish_time").alias("published"), F.min("delivered_at").alias("delivered"))
+    late = F.unix_micros("delivered") - F.unix_micros("published") > 86_400_000_000
+    return (first.where(F.col("delivered").isNotNull()).groupBy(utc_date(F.col("published")).alias("publish_date"))
+            .agg(F.count("*").alias("first_deliveries"), F.count(F.when(late, 1)).alias("late_first_deliveries")))
+
+
+LATE_BACKLOG_SQL = """
+WITH firsts AS (
+    SELECT message_id, min(publish_time) AS published, min(delivered_at) AS delivered FROM delivery_log GROUP BY message_id
+)
+SELECT CAST(published AT TIME ZONE 'UTC' AS DATE) AS publish_date, count(*) AS first_deliveries,
+       count(*) FILTER (delivered > published + INTERVAL 24 HOUR) AS late_first_deliveries
+FROM firsts WHERE delivered IS NOT NULL GROUP BY ALL
+"""

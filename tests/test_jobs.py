@@ -59,6 +59,8 @@ COLUMNS = {
     jobs.name_drift_report: ["Product_id", "Name", "catalog_name", "readings", "normalized_equal"],
     jobs.location_consistency_check: ["route_file", "readings", "matching", "mismatching", "missing_location"],
     jobs.rejects_by_reason: ["publish_date", "reject_reason", "rejects", "first_seen", "last_seen"],
+    jobs.excursion_cost_per_product: ["measurement_date", "Product_id", "readings", "seconds_out", "excursion_cost"],
+    jobs.alert_status_audit: ["message_id", "Rfid_id", "Product_id", "Temp_now", "min_temp", "max_temp", "status", "outcome"],
     jobs.products_without_limits: ["Product_id", "Product_name", "reason"],
     jobs.limits_change_log: ["Product_id", "snapshot_id", "fetched_at", "old_min", "old_max", "new_min", "new_max"],
     jobs.limits_validation_report: ["snapshot_id", "fetched_at", "body_valid", "entries", "valid_entries",

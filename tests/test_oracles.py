@@ -34,6 +34,7 @@ CASES = {
     "route_stops": (jobs.route_stops, route_metrics.ROUTE_STOPS_SQL),
     "dedupe_messages": (jobs.dedupe_messages, quality.DELIVERY_COUNTS_SQL),
     "duplicate_delivery_report": (jobs.duplicate_delivery_report, quality.DUPLICATE_DELIVERIES_SQL),
+    "late_delivery_backlog": (jobs.late_delivery_backlog, quality.LATE_BACKLOG_SQL),
     "products_without_limits": (jobs.products_without_limits, limits_audit.PRODUCTS_WITHOUT_LIMITS_SQL),
     "limits_validation_report": (jobs.limits_validation_report, limits_audit.LIMITS_VALIDATION_SQL),
 }
