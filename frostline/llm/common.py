@@ -1,13 +1,24 @@
-"""Column helpers and running totals shared by the corpus operators."""
+"""Column helpers, small batches and running totals shared by the corpus operators."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 ASCII_SPACES = " \t\n\x0b\x0c\r"
+ROWS_AT_ONCE = 256
+
+
+def few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, as texts take several times their size in Python."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
 
 
 def word_count(text: Column) -> Column:

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from frostline.llm.common import few_rows
 from frostline.llm.shingles import shingle_sets
 from frostline.session import materialize, sized_broadcast
 
@@ -33,7 +34,6 @@ DEPTH = 8
 LEAST_DEPTH = 3
 NEIGHBOURS = 12
 CLOSEST = 4
-ROWS_AT_ONCE = 256
 MAX_BROADCAST_NODES = 200_000  # rows of about 40 bytes
 
 _RANDOM = np.random.default_rng(8)
@@ -54,18 +54,11 @@ def node_of(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
-def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Few rows at a time, as texts and sets take several times their size in Python."""
-    for batch in batches:
-        for at in range(0, len(batch), ROWS_AT_ONCE):
-            yield batch.slice(at, ROWS_AT_ONCE)
-
-
 def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id, n_shingles, and for texts with words their node and signature."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in few_rows(batches):
             rows = [(len(s), node_of(s), signature(s)) if len(s) else (0, None, None)
                     for s in shingle_sets(batch["text"].to_pylist(), shingle_words)]
             sizes, nodes, signatures = zip(*rows) if rows else ((), (), ())
@@ -253,7 +246,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     n_nodes = involved.count()
 
     def as_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
+        for batch in few_rows(batches):
             rows = [(n, s.tobytes()) for n, s in zip(batch["node"].to_pylist(), shingle_sets(batch["text"].to_pylist(), shingle_words)) if node_of(s) == n]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.binary()) for k in (0, 1)], ["node", "shingles"])
 
