@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from frostline.functions.codecs import json_object_text
 from frostline.functions.timetext import render_instant_utc, utc_date
-from frostline.operators import alerts, approx, deviation, excursions, limits_audit, quality, route_metrics
+from frostline.operators import alerts, approx, deviation, excursions, limits_audit, quality, recall, route_metrics
+from frostline.operators.alert_positions import alert_positions as nearest_positions
 from frostline.operators.classify import attach_limits, judge
 from frostline.operators.history import (HISTORY_COLUMNS, bare_temperature, conform, encode_history, history_rows,
                                          stamp_processing_time)
@@ -67,6 +68,12 @@ def _snapshots(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, d, "supplier_snapshots")
 
 
+def _tracked(spark: SparkSession, d: str) -> DataFrame:
+    """``message_id, trip_id, Measurement_time, Location`` of every position message, each id once."""
+    tracked = spark.read.schema(f"{MESSAGE_SCHEMA}, trip_id BIGINT").parquet(table_path(d, "tracked_messages"))
+    return distinct_messages(parse_payloads(spread(tracked, "message_id"), "payload").select("message_id", "trip_id", "Measurement_time", "Location"))
+
+
 # ---------------------------------------------------------------- sources
 
 def source_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,12 +306,25 @@ def trip_cold_chain_certificate(spark: SparkSession, data_dir: str) -> DataFrame
 
 def trip_route_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every tracked position lies from its trip's route, to find trucks off their route."""
-    tracked = spark.read.schema(f"{MESSAGE_SCHEMA}, trip_id BIGINT").parquet(table_path(data_dir, "tracked_messages"))
-    parsed = distinct_messages(parse_payloads(spread(tracked, "message_id"), "payload").select("message_id", "trip_id", "Measurement_time", "Location"))
-    return deviation.route_deviations(parsed, _trips(spark, data_dir), _routes(spark, data_dir)).select(
+    return deviation.route_deviations(_tracked(spark, data_dir), _trips(spark, data_dir), _routes(spark, data_dir)).select(
         "message_id", "trip_id", "truck_id", "Measurement_time", "Location", "deviation_km")
 
 
+def alert_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each temperature alert really happened, by the position its truck reported nearest in time."""
+    return nearest_positions(alert_readings(spark, data_dir), _trips(spark, data_dir), _tracked(spark, data_dir))
+
+
+def recall_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All goods on board while a trip's cooling was failing, to decide what to recall."""
+    return recall.recall_candidates(accepted_readings(spark, data_dir))
+
+
+def truck_excess_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trucks whose goods were out of range more often than the same products elsewhere, a sign of weak cooling."""
+    return excursions.truck_excess(accepted_readings(spark, data_dir), _trips(spark, data_dir))
+
+
 def excursion_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty locations with most out-of-range readings."""
     return excursions.hotspots(accepted_readings(spark, data_dir))
