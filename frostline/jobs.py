@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from frostline.plans.asof_limits import judge_as_of
 from frostline.plans.monitor import (accepted_readings, judged_messages, load_current_limits, load_messages,
                                      parsed_messages)
 from frostline.plans.status_audit import wrong_statuses
-from frostline.session import fresh_dir, path_exists, read_table, spread, table_path
+from frostline.session import fresh_dir, materialize, path_exists, read_table, spread, table_path
 from frostline.sinks import files, history, topic
 from frostline.sources.catalog import read_catalog
 from frostline.sources.messages import MESSAGE_SCHEMA, read_envelopes, read_messages, read_topic_folder
@@ -453,51 +452,51 @@ def _history_from_publish_time(judged: DataFrame) -> DataFrame:
 def backfill_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the history table from all stored messages with the limits current at arrival.
 
-    The table (``<out_dir>/history``, a fresh folder by default) is
-    overwritten by measurement date, so rebuilding into the same folder twice
-    leaves the same table; rejects are written next to it with their reason
-    and the snapshot used.  The judged messages feed both writes and are
-    computed once.
+    The table (``<out_dir>/history``, a fresh folder by default) then shows
+    the rebuilt rows in place of all that it held before, on every date, so
+    rebuilding twice leaves the same table.  The rejects of each rebuild are
+    kept in ``<out_dir>/rejects`` with their reason and the snapshot used.
     """
     out = out_dir or fresh_dir(spark, "history-backfill")
-    judged = _as_of_judged(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        history.overwrite_by_date(_history_from_publish_time(judged).drop("message_id"), f"{out}/history")
-        rejects = judged.where(F.col("reject_reason").isNotNull()).select(
-            "message_id", "publish_time", "reject_reason", "snapshot_id", F.col("value").alias("payload"))
-        rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    finally:
-        judged.unpersist()
-    return history.read_history(spark, f"{out}/history", HISTORY_COLUMNS)
+    table = f"{out}/history"
+    rebuild = history.begin_rebuild(spark, table)
+    judged = materialize(_as_of_judged(spark, data_dir).select(
+        "message_id", "publish_time", "value", "Product_id", "Rfid_id", "Name", "Temp_now", "Measurement_time_text", "Trip_time_text",
+        "Location", "status", "reject_reason", "snapshot_id"), "judged")
+    rejects = judged.where(F.col("reject_reason").isNotNull()).select(
+        "message_id", "publish_time", "reject_reason", "snapshot_id", F.col("value").alias("payload"))
+    rejects.write.parquet(f"{out}/rejects/{rebuild.batch_key}")
+    history.write_batch(_history_from_publish_time(judged).drop("message_id"), table, rebuild.batch_key)
+    history.publish_rebuild(spark, table, rebuild)
+    return history.read_history(spark, table, HISTORY_COLUMNS)
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Re-judge messages rejected for missing or bad limits with the newest limits.
-
-    Recovered rows go to ``<out_dir>/resolved``, which marks their messages as
-    resolved, and are appended from there to ``<out_dir>/history`` (a fresh
-    folder by default).  A later replay into the same folder takes only
-    messages not yet resolved, under a key of its own; it also completes the
-    history rows of a replay that stopped half-way.  Returns all recovered rows.
+    """Judge the messages that the last rebuild rejected for missing or bad limits again, with the newest limits.
+
+    Works on the folder of :func:`backfill_history`, which runs first if the
+    folder holds no rebuild yet.  Recovered rows go to
+    ``<out_dir>/resolved``, which marks their rejects as resolved, and from
+    there to the history table.  A later replay takes only what is still open,
+    and completes the history rows of one that stopped half-way.  Returns all
+    rows recovered since the rebuild.
     """
     out = out_dir or fresh_dir(spark, "replay")
-    marked = f"{out}/resolved"
-    judged = _as_of_judged(spark, data_dir)
-    waiting = judged.where(F.col("reject_reason").isin("unknown_product", "bad_limits")).drop(
-        "min_temp", "max_temp", "limits_valid", "snapshot_id", "status")
-    # back to the parse-level reason: only a missing temperature can remain
-    waiting = waiting.withColumn(
-        "reject_reason",
-        F.when(F.col("Temp_now").isNull(), F.lit("bad_temperature")))
-    again = judge(waiting, load_current_limits(spark, data_dir))
-    recovered = _history_from_publish_time(again)
-    if path_exists(spark, marked):
-        recovered = recovered.join(spark.read.parquet(marked).select("message_id"), "message_id", "left_anti")
+    table = f"{out}/history"
+    if history.last_rebuild(spark, table) is None:
+        backfill_history(spark, data_dir, out)
+    rebuild = history.last_rebuild(spark, table).batch_key
+    resolved = f"{out}/resolved/{rebuild}"
+    waiting = spark.read.parquet(f"{out}/rejects/{rebuild}").where(F.col("reject_reason").isin("unknown_product", "bad_limits"))
+    if path_exists(spark, resolved):
+        waiting = waiting.join(spark.read.parquet(resolved).select("message_id"), "message_id", "left_anti")
+    parsed = parse_payloads(spread(waiting.select("message_id", "publish_time", F.col("payload").alias("value"))))
+    recovered = _history_from_publish_time(judge(parsed, load_current_limits(spark, data_dir)))
     (recovered.withColumns({"resolved_at": F.current_timestamp(), "batch_key": F.lit(f"replay-{uuid.uuid4().hex[:12]}")})
-     .write.mode("append").parquet(marked))
-    rows = spark.read.parquet(marked).select(*HISTORY_COLUMNS, "batch_key")
-    history.write_batch(rows, f"{out}/history", F.col("batch_key"))
-    return history.read_history(spark, f"{out}/history", HISTORY_COLUMNS)
+     .write.mode("append").parquet(resolved))
+    rows = spark.read.parquet(resolved).select(*HISTORY_COLUMNS, "batch_key")
+    history.write_batch(rows, table, F.col("batch_key"))
+    return rows.select(*HISTORY_COLUMNS)
 
 
 def reclassify_with_new_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from frostline.functions.codecs import is_json_object, parse_array, parse_object
 from frostline.operators.excursions import mean_kinetic_temperature
 from frostline.operators.history import bare_temperature
 from frostline.operators.parse import parse_payloads
-from frostline.sinks import topic
+from frostline.sinks import history, topic
 from frostline.sources.messages import read_topic_folder, stream_messages
 from frostline.streaming.aggregates import alert_sessions
 from frostline.streaming.common import batch_limits
@@ -129,9 +129,31 @@ def test_a_replay_adds_only_what_is_not_resolved(spark, tmp_path):
     arrive([1, 2])
     assert jobs.replay_quarantine(spark, data, out).count() == 2
     assert jobs.replay_quarantine(spark, data, out).count() == 2
+    table = lambda: history.read_history(spark, f"{out}/history", ["Product_id", "batch_key"])
+    assert table().count() == 2
     arrive([3])
+    assert jobs.backfill_history(spark, data, out).count() == 0  # judged by the limits of their time
     assert jobs.replay_quarantine(spark, data, out).count() == 3
-    assert sorted(r[0] for r in spark.read.parquet(f"{out}/resolved").select("message_id").collect()) == [1, 2, 3]
+    rebuild = history.last_rebuild(spark, f"{out}/history").batch_key
+    assert sorted(r[0] for r in spark.read.parquet(f"{out}/resolved/{rebuild}").select("message_id").collect()) == [1, 2, 3]
+    assert table().count() == 3
+
+
+def test_a_rebuild_replaces_every_date_and_keeps_what_comes_meanwhile(spark, tmp_path):
+    path = f"{tmp_path}/history"
+    rows = lambda *days: spark.createDataFrame([(d, f"2026-03-{d:02d} 08:00:00") for d in days], "Product_id BIGINT, Measurement_time STRING")
+    shown = lambda: sorted(r[0] for r in history.read_history(spark, path, ["Product_id"], "Product_id BIGINT, Measurement_time STRING").collect())
+    history.write_batch(rows(1, 1, 2), path, "run-0")
+    rebuild = history.begin_rebuild(spark, path)
+    history.write_batch(rows(2, 3), path, rebuild.batch_key)
+    assert shown() == [1, 1, 2]  # not finished
+    history.write_batch(rows(4), path, "run-1")
+    history.publish_rebuild(spark, path, rebuild)
+    assert shown() == [2, 3, 4]
+    again = history.begin_rebuild(spark, path)
+    history.write_batch(rows(5), path, again.batch_key)
+    history.publish_rebuild(spark, path, again)
+    assert shown() == [5]
 
 
 def test_bad_route_files_are_kept_with_their_reason(spark, tmp_path):
