@@ -10,13 +10,16 @@ similar enough.
 Texts with equal sets are one node from the start, so exact copies, however
 many, cost one row.  Candidates are confirmed in two steps: first the closest
 few of each node, then every other candidate whose ends are still in
-different groups.  A candidate inside a group can't change the result.  Where
+different groups.  A candidate inside a group can't change the result.  Nor
+can one whose signatures differ far more than those of similar sets do, so its
+sets are never fetched.  Where
 a region holds more documents than the forest compares, a last step looks
 for the links that it can have missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -42,11 +45,25 @@ _SHIFTS = _RANDOM.integers(0, 2**63, TREES * DEPTH, dtype=np.uint64)
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """The smallest value of each hash function over a set, as big-endian 32-bit numbers: bytes sort as numbers do."""
+    """The smallest value of each hash function over a set, as big-endian 32-bit numbers: bytes sort as numbers do.
+
+    Two bits of each follow once more, packed: the sketch that compares whole signatures.
+    """
     least = np.full(TREES * DEPTH, 2**64 - 1, np.uint64)
     for at in range(0, len(shingles), 4096):
         np.minimum(least, (shingles[at:at + 4096, None] * _FACTORS + _SHIFTS).min(axis=0), out=least)
-    return (least >> np.uint64(32)).astype(">u4").tobytes()
+    values = (least >> np.uint64(32)).astype(">u4")
+    return values.tobytes() + np.packbits(np.stack([values & 1, values >> 1 & 1], axis=1).astype(np.uint8)).tobytes()
+
+
+def least_agreement(percent: int) -> int:
+    """Hash functions whose two sketch bits agree, at the least, for sets of ``percent`` % similarity.
+
+    Six standard deviations below the mean: a link has less than this about once in 10 million times.
+    """
+    share = (1 + 3 * percent / 100) / 4
+    count = TREES * DEPTH
+    return math.floor(count * share - 6 * math.sqrt(count * share * (1 - share)))
 
 
 def node_of(shingles: np.ndarray) -> bytes:
@@ -69,62 +86,67 @@ def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, node binary, signature binary")
 
 
-def _neighbours(rows: list[tuple], fresh: int) -> tuple[list, list, list, list]:
-    """Pairs of nodes up to ``NEIGHBOURS`` apart in sorted ``rows`` (tree, key, node), the later one at ``fresh`` or after.
+def _neighbours(rows: list[tuple], fresh: int) -> tuple[list, list, list, list, list]:
+    """Pairs of nodes up to ``NEIGHBOURS`` apart in sorted ``rows`` (tree, key, node, sketch), the later one at ``fresh`` or after.
 
-    Each with the depth of their common prefix and their distance.
+    Each with the depth of their common prefix, their distance and how many hash functions agree.
     """
     if not rows:
-        return [], [], [], []
+        return [], [], [], [], []
     trees = np.array([r[0] for r in rows])
     keys = np.frombuffer(b"".join(r[1] for r in rows), ">u4").reshape(-1, DEPTH)
-    a, b, depth, apart = [], [], [], []
+    sketches = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(len(rows), -1)
+    a, b, depth, apart, agree = [], [], [], [], []
     for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
         common = np.cumprod(keys[step:] == keys[:-step], axis=1).sum(axis=1) * (trees[step:] == trees[:-step])
         common[:max(0, fresh - step)] = 0
-        for i in np.flatnonzero(common >= LEAST_DEPTH):
+        near = np.flatnonzero(common >= LEAST_DEPTH)
+        unlike = sketches[near] ^ sketches[near + step]
+        agree += (TREES * DEPTH - np.bitwise_count((unlike | unlike >> 1) & 0x55).sum(axis=1, dtype=int)).tolist()
+        for i in near:
             pair = sorted((rows[i][2], rows[i + step][2]))
             a.append(pair[0])
             b.append(pair[1])
             depth.append(int(common[i]))
             apart.append(step)
-    return a, b, depth, apart
+    return a, b, depth, apart, agree
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of neighbours in any tree, from rows of ``node`` and ``signature``; ``depth`` sums their common prefixes.
 
-    ``adjacent`` tells whether nothing lies between them in some tree.
+    ``adjacent`` tells whether nothing lies between them in some tree,
+    ``agree`` how many hash functions give both the same value, as far as sketches show.
     Each tree is sorted over many tasks.  The first and last rows of a task go
     through a second, small pass that compares them across the boundaries.
     """
     trees = F.array(*[F.substring("signature", 1 + 4 * DEPTH * t, 4 * DEPTH) for t in range(TREES)])
-    schema = "a binary, b binary, depth int, apart int, tree int, key binary, node binary"
+    schema = "a binary, b binary, depth int, apart int, agree int, tree int, key binary, node binary, sketch binary"
+    place = ["tree", "key", "node", "sketch"]
     names = [c.split()[0] for c in schema.split(", ")]
-    types = [pa.binary(), pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+    types = [{"int": pa.int32(), "binary": pa.binary()}[c.split()[1]] for c in schema.split(", ")]
 
-    def output(a: list, b: list, depth: list, apart: list, edge: list[tuple]) -> pa.RecordBatch:
-        none = [None] * len(edge)
-        found = [None] * len(a)
-        columns = [a + none, b + none, depth + none, apart + none, *(found + [r[k] for r in edge] for k in range(3))]
+    def output(pairs: tuple[list, ...], edge: list[tuple]) -> pa.RecordBatch:
+        found = [None] * len(pairs[0])
+        columns = [*(c + [None] * len(edge) for c in pairs), *(found + [r[k] for r in edge] for k in range(len(place)))]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail: list[tuple] = []
         head: list[tuple] = []
         for batch in batches:
-            rows = list(zip(*(batch[c].to_pylist() for c in ("tree", "key", "node"))))
+            rows = list(zip(*(batch[c].to_pylist() for c in place)))
             head += rows[:NEIGHBOURS - len(head)]
-            yield output(*_neighbours(tail + rows, len(tail)), [])
+            yield output(_neighbours(tail + rows, len(tail)), [])
             tail = (tail + rows)[-NEIGHBOURS:]
-        yield output([], [], [], [], list(dict.fromkeys(head + tail)))
+        yield output(_neighbours([], 0), list(dict.fromkeys(head + tail)))
 
-    rows = nodes.select(F.posexplode(trees).alias("tree", "key"), "node")
+    rows = nodes.select(F.posexplode(trees).alias("tree", "key"), "node", F.expr(f"substring(signature, {1 + 4 * DEPTH * TREES})").alias("sketch"))
     found = materialize(rows.repartitionByRange("tree", "key", "node").sortWithinPartitions("tree", "key", "node").mapInArrow(compare, schema), "forest")
-    edges = found.where("node IS NOT NULL").select("tree", "key", "node")
+    edges = found.where("node IS NOT NULL").select(*place)
     across = edges.repartition("tree").sortWithinPartitions("tree", "key", "node").mapInArrow(compare, schema)
     pairs = found.unionByName(across).where("a IS NOT NULL")
-    return pairs.groupBy("a", "b").agg(F.sum("depth").alias("depth"), (F.min("apart") == 1).alias("adjacent"))
+    return pairs.groupBy("a", "b").agg(F.sum("depth").alias("depth"), (F.min("apart") == 1).alias("adjacent"), F.first("agree").alias("agree"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -236,10 +258,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
     nodes = materialize(nodes, "nodes")
-    ends = candidate_pairs(nodes.select("node", "signature")).withColumn("end", F.explode(F.array("a", "b")))
-    by_depth = Window.partitionBy("end").orderBy(F.desc("depth"), "a", "b")
+    ends = candidate_pairs(nodes.select("node", "signature")).withColumn("likely", F.col("agree") >= least_agreement(percent)).withColumn("end", F.explode(F.array("a", "b")))
+    by_depth = Window.partitionBy("end").orderBy(F.desc("likely"), F.desc("depth"), "a", "b")
     ranked = ends.withColumn("rank", F.row_number().over(by_depth))
-    pairs = materialize(ranked.groupBy("a", "b").agg((F.min("rank") <= CLOSEST).alias("closest"), F.first("adjacent").alias("adjacent")), "pairs")
+    pairs = materialize(ranked.groupBy("a", "b").agg((F.min("rank") <= CLOSEST).alias("closest"), F.first("adjacent").alias("adjacent"), F.first("likely").alias("likely")), "pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
     involved = materialize(involved.select(F.col("doc_id").alias("_doc"), "node"), "involved")
@@ -253,7 +275,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = docs.select("doc_id", "text").join(_per_node(involved, n_nodes), F.col("doc_id").eqNullSafe(F.col("_doc")))
     sets = materialize(texts.select("node", "text").mapInArrow(as_sets, "node binary, shingles binary").dropDuplicates(["node"]), "sets")
 
-    groups = materialize(connected_groups(_confirmed(pairs.where("closest"), sets, percent), n_nodes), "groups")
+    groups = materialize(connected_groups(_confirmed(pairs.where("closest AND likely"), sets, percent), n_nodes), "groups")
 
     def joined(groups: DataFrame, candidates: DataFrame) -> DataFrame:
         """``groups`` with the links among further candidates; links of each node to its root leave few steps to go."""
@@ -265,7 +287,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     def root(side: str) -> DataFrame:
         return _per_node(groups.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), n_nodes)
 
-    between = pairs.where("NOT closest").join(root("a"), "a", "left").join(root("b"), "b", "left").where("coalesce(root_a, a) <> coalesce(root_b, b)")
+    between = pairs.where("likely AND NOT closest").join(root("a"), "a", "left").join(root("b"), "b", "left").where("coalesce(root_a, a) <> coalesce(root_b, b)")
     groups = joined(groups, between)
     groups = joined(groups, _left_over_pairs(pairs, groups, sets, percent, n_nodes))
 
