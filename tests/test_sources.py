@@ -11,8 +11,10 @@ from frostline.operators.history import conform
 from frostline.session import read_table
 from frostline.sources.catalog import read_catalog
 from frostline.sources.limits import limits_from_response
+from frostline.sources.messages import read_distinct_messages
 from frostline.sources.routes import parse_routes, route_bodies_from_folder
 from frostline.sources.schemas import declared_fields, read_schema_file
+from tests.helpers import messages
 
 
 def test_routes_from_a_folder_of_files(spark, tmp_path):
@@ -63,3 +65,13 @@ def test_schema_document_file_and_stored_documents(spark, tmp_path, small_dir):
     (row,) = conform(hist, wide).collect()
     assert row["Reject_reason"] is None and row["Batch_id"] is None and row["Temp_now"] == 2.0
     assert conform(hist, lower).columns[0] == "product_id"
+
+
+def test_redelivered_messages_are_dropped_without_moving_payloads(spark, tmp_path):
+    path = str(tmp_path / "topic.parquet")
+    sent = messages(spark, ["one", "two", "three", "four"]).withColumnRenamed("value", "payload")
+    for _ in range(8):  # a file for each delivery, enough of them to be read by all cores
+        sent.coalesce(1).write.mode("append").parquet(path)
+    found = read_distinct_messages(spark, path)
+    assert sorted((r["message_id"], bytes(r["value"])) for r in found.collect()) == [(1, b"one"), (2, b"two"), (3, b"three"), (4, b"four")]
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
