@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frostline import jobs
+from frostline.session import materialize
 from frostline.streaming import jobs as stream_jobs
 
 HISTORY = ["Product_id", "Rfid_id", "Name", "Temp_now", "Status", "Measurement_time", "Processing_time", "Trip_time",
@@ -124,3 +125,11 @@ def test_backfill_twice_into_one_folder_leaves_the_same_table(spark, small_dir,
     second = jobs.backfill_history(spark, small_dir, out)
     assert second.count() == len(first)
     assert second.exceptAll(spark.createDataFrame(first, second.schema)).count() == 0
+
+
+def test_a_rebuild_stores_payloads_of_rejects_only(spark, small_dir, tmp_path, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(jobs, "materialize", lambda rows, label: stored.setdefault(label, materialize(rows, label)))
+    jobs.backfill_history(spark, small_dir, str(tmp_path / "backfill"))
+    held = stored["judged"].where("value IS NOT NULL").select("reject_reason").distinct().collect()
+    assert held and all(r["reject_reason"] for r in held)
